@@ -1,0 +1,171 @@
+"""Plain SQL statements of what the weekly reports compute, for DuckDB.
+
+They restate each report naively (direct ``contains`` joins, exact
+quantiles, row-by-row unpivots) over views named like the raw tables, so a
+test can compare the Spark plan with an independent formulation.  Each
+constant is one complete statement.
+"""
+
+from __future__ import annotations
+
+from plantload.config import BUCKET_COLUMNS, PlanConfig
+
+_CFG = PlanConfig()
+
+
+def _r2(x: str) -> str:
+    return f"CAST(printf('%.2f', {x}) AS DOUBLE)"
+
+
+def _cell(c: str) -> str:
+    t = f"replace(regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), ',', '.')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN CAST({t} AS DOUBLE) ELSE 0.0 END"
+    )
+
+
+def _routes() -> str:
+    rates = {line: (p, s) for line, p, s in _CFG.weekly_line_rates}
+    rows = ", ".join(
+        f"('{r}', '{line}', {rates[line][0]}, {rates[line][1]})"
+        for line, routings in _CFG.weekly_lines
+        for r in routings
+    )
+    return f"(VALUES {rows}) AS rt(routing, line, proto_rate, serie_rate)"
+
+
+_W = [c for c in BUCKET_COLUMNS[1:]]
+_FORECAST_SUM = " + ".join(f"{c}_" for c in _W)
+_TOTAL = " + ".join(BUCKET_COLUMNS)
+_MONDAY = _CFG.week0.isoformat()
+
+PRELUDE = f"""
+WITH
+ob_cur AS (
+  SELECT DISTINCT ON (row_id, snapshot_at) * FROM order_book
+  WHERE snapshot_at = (SELECT max(snapshot_at) FROM order_book)
+),
+ob_plant AS (SELECT * FROM ob_cur WHERE contains(lower(plant), lower('{_CFG.plant_pattern}'))),
+cells AS (
+  SELECT *, {", ".join(f"{_cell(c)} AS {c}_" for c in BUCKET_COLUMNS)} FROM ob_plant
+),
+demand AS (
+  SELECT row_id, material, sold_to, ship_to, sales_type,
+    coalesce(sales_type IN ('AM Prototype Order', 'AM Free Prototype'), false) AS is_proto,
+    CASE WHEN contains(routing, 'LAS1') THEN 'LAS1.' ELSE routing END AS routing,
+    length, width, thickness,
+    CASE WHEN coalesce(contains(lower(sales_type), 'hire work') AND ({_FORECAST_SUM}) = 0, false)
+         THEN 0.0 ELSE backlog_ END AS backlog,
+    {", ".join(f"{c}_ AS {c}" for c in _W)},
+    stock_free
+  FROM cells
+),
+hist AS (
+  SELECT run_id, articles, clients, CASE WHEN proto IN (0, 1) THEN proto END AS proto,
+    thickness, width, length, station,
+    CASE WHEN isnan(rate_tph) THEN NULL ELSE rate_tph END AS rate_tph,
+    run_date, day_fraction, tonnes, hours
+  FROM run_history
+),
+capped AS (SELECT * FROM hist WHERE NOT coalesce(station = 'LAS1' AND rate_tph > 0.75, false)),
+thr AS (
+  SELECT station, quantile_cont(rate_tph, 0.9) AS threshold FROM capped
+  WHERE station <> 'LAS1' AND rate_tph IS NOT NULL GROUP BY station
+),
+trimmed AS (
+  SELECT c.*, t.threshold FROM capped c LEFT JOIN thr t USING (station)
+  WHERE NOT coalesce(c.rate_tph > t.threshold, false)
+),
+firsts AS (
+  SELECT DISTINCT ON (material) material, row_id, sold_to, is_proto, routing, length, width, thickness
+  FROM demand WHERE material IS NOT NULL ORDER BY material, row_id
+),
+keys AS (
+  SELECT *, CASE WHEN length(sold_to) > 0 THEN sold_to END AS client,
+    CASE WHEN is_proto THEN 1 ELSE 0 END AS kp FROM firsts
+),
+m0 AS (
+  SELECT k.material, count(*) AS n, count(h.rate_tph) AS nr, avg(h.rate_tph) AS a,
+    list(DISTINCT h.run_id ORDER BY h.run_id) AS ids
+  FROM keys k JOIN trimmed h ON contains(h.articles, CAST(k.material AS VARCHAR)) GROUP BY 1
+),
+m1 AS (
+  SELECT k.material, count(*) AS n, count(h.rate_tph) AS nr, avg(h.rate_tph) AS a,
+    list(DISTINCT h.run_id ORDER BY h.run_id) AS ids
+  FROM keys k JOIN trimmed h ON h.proto = k.kp AND contains(h.clients, k.client)
+    AND {_r2("h.thickness")} = {_r2("k.length")} AND {_r2("h.width")} = {_r2("k.width")}
+    AND {_r2("h.length")} = {_r2("k.thickness")}
+  GROUP BY 1
+),
+m2 AS (
+  SELECT k.material, count(*) AS n, count(h.rate_tph) AS nr, avg(h.rate_tph) AS a,
+    list(DISTINCT h.run_id ORDER BY h.run_id) AS ids
+  FROM keys k JOIN trimmed h ON h.proto = k.kp AND contains(h.clients, k.client)
+    AND {_r2("h.thickness")} = {_r2("k.thickness")}
+  GROUP BY 1
+),
+m3 AS (
+  SELECT k.material, count(*) AS n, count(h.rate_tph) AS nr, avg(h.rate_tph) AS a,
+    list(DISTINCT h.run_id ORDER BY h.run_id) AS ids
+  FROM keys k JOIN trimmed h ON h.proto = k.kp AND contains(h.clients, k.client)
+  GROUP BY 1
+),
+m4 AS (
+  SELECT k.material, CASE WHEN k.is_proto THEN rt.proto_rate ELSE rt.serie_rate END AS rate,
+    'Average of line ' || k.routing || ' for ' || CASE WHEN k.is_proto THEN 'proto' ELSE 'serie' END
+      || ' articles in abaque' AS note
+  FROM keys k JOIN {_routes()} ON k.routing = rt.routing
+),
+cascade AS (
+  SELECT k.material,
+    CASE WHEN m0.n > 0 THEN 0 WHEN m1.n > 0 THEN 1 WHEN m2.n > 0 THEN 2 WHEN m3.n > 0 THEN 3
+         WHEN m4.rate IS NOT NULL THEN 4 ELSE -1 END AS level,
+    CASE WHEN m0.n > 0 THEN CASE WHEN m0.nr = m0.n THEN {_r2("m0.a")} END
+         WHEN m1.n > 0 THEN CASE WHEN m1.nr = m1.n THEN {_r2("m1.a")} END
+         WHEN m2.n > 0 THEN CASE WHEN m2.nr = m2.n THEN {_r2("m2.a")} END
+         WHEN m3.n > 0 THEN CASE WHEN m3.nr = m3.n THEN {_r2("m3.a")} END
+         ELSE {_r2("m4.rate")} END AS rate_tph,
+    CASE WHEN m0.n > 0 THEN m0.ids WHEN m1.n > 0 THEN m1.ids WHEN m2.n > 0 THEN m2.ids
+         WHEN m3.n > 0 THEN m3.ids ELSE [] END AS run_ids,
+    CASE WHEN coalesce(m0.n, 0) = 0 AND coalesce(m1.n, 0) = 0 AND coalesce(m2.n, 0) = 0
+         AND coalesce(m3.n, 0) = 0 THEN m4.note END AS note
+  FROM keys k LEFT JOIN m0 USING (material) LEFT JOIN m1 USING (material)
+    LEFT JOIN m2 USING (material) LEFT JOIN m3 USING (material) LEFT JOIN m4 USING (material)
+),
+rated AS (SELECT d.*, c.rate_tph FROM demand d LEFT JOIN cascade c USING (material)),
+kept AS (
+  SELECT * FROM rated WHERE rate_tph IS NOT NULL AND rate_tph <> 0 AND ({_TOTAL}) <> 0
+),
+lined AS (
+  SELECT k.*, coalesce(rt.line, k.routing) AS line FROM kept k LEFT JOIN {_routes()} ON k.routing = rt.routing
+),
+unpivoted AS (
+  {" UNION ALL ".join(
+      f"SELECT row_id, material, line, is_proto, {b} AS bucket, {c} AS tonnes, rate_tph, sold_to, ship_to, "
+      f"length, width, thickness, stock_free FROM lined"
+      for b, c in zip(range(-1, 9), BUCKET_COLUMNS))}
+),
+processed AS (
+  SELECT *, {_r2("tonnes / rate_tph / 7.5")} AS shifts FROM unpivoted
+)
+"""
+
+MATCH_CASCADE = PRELUDE + """
+SELECT material, level, rate_tph, array_to_string(run_ids, ',') AS run_ids, note FROM cascade
+"""
+
+PROJECT_PROCESSED = PRELUDE + """
+SELECT row_id, material, line, is_proto, bucket, tonnes, shifts FROM processed
+"""
+
+LOAD_SUMMARY = PRELUDE + """
+SELECT line, is_proto, bucket, sum(tonnes) AS tonnes, sum(shifts) AS shifts
+FROM processed WHERE line IS NOT NULL GROUP BY ALL
+"""
+
+GROSS_LOAD_BY_LINE = LOAD_SUMMARY
+
+TRIM_PERCENTILE = PRELUDE + """
+SELECT run_id, station, rate_tph, threshold FROM trimmed
+"""
