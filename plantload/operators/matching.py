@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from plantload.config import PlanConfig
 from plantload.functions import r2
 from plantload.functions.numbers import SUM_TYPE
+from plantload.session import reused
 
 # Characters an integer's decimal text can hold: a material number can only
 # occur inside a run of them.
@@ -119,14 +120,17 @@ def prepare(keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConf
     ``defaults``: ``routing, default_line, proto_rate, serie_rate``.
     """
     key_cols = tuple(key_cols)
-    keys = keys.select(*key_cols, *KEY_FIELDS).withColumn(
-        "client", F.when(F.length("client") > 0, F.col("client"))
+    keys = reused(
+        keys.select(*key_cols, *KEY_FIELDS).withColumn("client", F.when(F.length("client") > 0, F.col("client")))
     )
-    article_stats = _stats(runs.where(F.col("articles").isNotNull()), "articles")
-    article_bridge = containment_bridge(
-        keys.select(F.col("article_text").alias("k")),
-        article_stats.select(F.col("articles").alias("t")),
-        NUMBER_RUN,
+    runs = reused(runs)
+    article_stats = reused(_stats(runs.where(F.col("articles").isNotNull()), "articles"))
+    article_bridge = reused(
+        containment_bridge(
+            keys.select(F.col("article_text").alias("k")),
+            article_stats.select(F.col("articles").alias("t")),
+            NUMBER_RUN,
+        )
     )
     client_runs = runs.where(F.col("clients").isNotNull() & F.col("proto").isNotNull())
     run_stats = _stats(
@@ -137,17 +141,18 @@ def prepare(keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConf
         r2("width").alias("w2"),
         r2("length").alias("l2"),
     )
-    client_bridge = containment_bridge(
-        keys.select(F.col("client").alias("k")), run_stats.select(F.col("clients").alias("t"))
+    run_stats = reused(run_stats)
+    client_bridge = reused(
+        containment_bridge(keys.select(F.col("client").alias("k")), run_stats.select(F.col("clients").alias("t")))
     )
-    client_stats = _sum_stats(
+    client_stats = reused(_sum_stats(
         client_bridge.join(run_stats, client_bridge["t"] == run_stats["clients"]),
         F.col("k").alias("client"),
         "proto",
         "t2",
         "w2",
         "l2",
-    )
+    ))
     return MatchInputs(key_cols, keys, runs, article_bridge, client_bridge, client_stats, article_stats, defaults, cfg)
 
 

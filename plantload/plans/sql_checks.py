@@ -152,7 +152,7 @@ processed AS (
 """
 
 MATCH_CASCADE = PRELUDE + """
-SELECT material, level, rate_tph, array_to_string(run_ids, ',') AS run_ids, note FROM cascade
+SELECT material, level, rate_tph, run_ids, note FROM cascade
 """
 
 PROJECT_PROCESSED = PRELUDE + """
@@ -169,3 +169,169 @@ GROSS_LOAD_BY_LINE = LOAD_SUMMARY
 TRIM_PERCENTILE = PRELUDE + """
 SELECT run_id, station, rate_tph, threshold FROM trimmed
 """
+
+_WEEK_BUCKET = (
+    "CASE WHEN date_diff('day', DATE '{m}', {c}) % 7 = 0 AND date_diff('day', DATE '{m}', {c}) BETWEEN 0 AND 56 "
+    "THEN CAST(date_diff('day', DATE '{m}', {c}) / 7 AS INTEGER) END"
+)
+
+
+def _bucket(c: str) -> str:
+    return _WEEK_BUCKET.format(m=_MONDAY, c=c)
+
+
+_L = ["l_m1"] + [f"l{k}" for k in range(8)]
+_T = ["t_m1"] + [f"t{k}" for k in range(8)]
+_FOLD = ",\n    ".join(
+    f"CASE WHEN {_L[i]} - {_T[i]} > 0 THEN {_L[i]} - {_T[i]} ELSE {_L[i]} END AS l{i}"
+    for i in range(9)
+)
+_T_PIVOT = ", ".join(
+    f"coalesce(max(CASE WHEN bucket = {b} THEN t END), 0) AS {name}" for b, name in zip(range(-1, 8), _T)
+)
+_LEFT_OF = "CASE bucket " + " ".join(f"WHEN {b} THEN {name}" for b, name in zip(range(-1, 9), _L + ["l8"])) + " END"
+
+NETTING = PRELUDE + f""",
+produced AS (SELECT material, sum(net_kg) / 1000.0 AS p FROM output_log GROUP BY 1),
+totals AS (SELECT material, bucket, sum(tonnes) AS t FROM processed GROUP BY 1, 2),
+tw AS (SELECT material, {_T_PIVOT} FROM totals GROUP BY 1),
+folds AS (
+  SELECT tw.*, coalesce(pr.p, 0.0) AS l_m1,
+    {_FOLD}
+  FROM tw LEFT JOIN produced pr USING (material)
+),
+detail AS (SELECT * FROM processed WHERE NOT (tonnes = 0 AND shifts = 0)),
+shared AS (
+  SELECT d.*,
+    CASE WHEN d.tonnes = 0 THEN 0.0 ELSE greatest({_r2("(" + _LEFT_OF.replace("bucket", "d.bucket").replace("THEN ", "THEN f.") + ") / d.tonnes")}, 0.0) END AS share
+  FROM detail d LEFT JOIN folds f USING (material)
+),
+sharedp AS (SELECT *, least(100.0, greatest(0.0, share * 100.0)) AS pct FROM shared),
+ov AS (
+  SELECT DISTINCT ON (row_id, bucket) row_id, bucket, coalesce(active, true) AS active
+  FROM row_overrides ORDER BY row_id, bucket, set_at DESC, coalesce(active, true) ASC
+),
+netted AS (
+  SELECT s.*, coalesce(o.active, true) AS active FROM sharedp s LEFT JOIN ov o USING (row_id, bucket)
+),
+net AS (
+  SELECT line, is_proto, bucket,
+    sum(CASE WHEN active THEN tonnes * (1 - pct / 100.0) ELSE 0.0 END) AS tonnes,
+    sum(CASE WHEN active THEN shifts * (1 - pct / 100.0) ELSE 0.0 END) AS shifts
+  FROM netted GROUP BY ALL
+),
+summary AS (
+  SELECT line, is_proto, bucket, sum(tonnes) AS tonnes, sum(shifts) AS shifts
+  FROM processed WHERE line IS NOT NULL GROUP BY ALL
+),
+extra AS (
+  SELECT line, is_proto, {_bucket("week_start")} AS bucket, sum(tonnes) AS tonnes,
+    sum(CASE WHEN rate_tph > 0 THEN tonnes / rate_tph / 7.5 END) AS shifts,
+    count(*) FILTER (WHERE NOT coalesce(rate_tph > 0, false)) AS bad_rate_rows
+  FROM extra_tonnes WHERE {_bucket("week_start")} IS NOT NULL GROUP BY ALL
+),
+laser AS (
+  SELECT CASE WHEN week_start IS NULL THEN -1 ELSE {_bucket("week_start")} END AS bucket,
+    sum(tonnes) AS tonnes, sum(CASE WHEN rate_tph > 0 THEN tonnes / rate_tph / 7.5 ELSE 0.0 END) AS shifts
+  FROM laser_items
+  WHERE week_start IS NULL OR {_bucket("week_start")} IS NOT NULL GROUP BY ALL
+),
+terms AS (
+  SELECT n.line, n.is_proto, n.bucket,
+    CASE WHEN coalesce(g.tonnes, 0) = 0 THEN 0.0 ELSE n.tonnes END AS t,
+    CASE WHEN coalesce(g.shifts, 0) = 0 THEN 0.0 ELSE n.shifts END AS s
+  FROM net n LEFT JOIN summary g ON n.line = g.line AND n.is_proto = g.is_proto AND n.bucket = g.bucket
+  UNION ALL SELECT line, is_proto, bucket, tonnes, coalesce(shifts, 0.0) FROM extra
+  UNION ALL SELECT 'LASS1,', true, bucket, tonnes, shifts FROM laser
+),
+board AS (
+  SELECT line, is_proto, bucket,
+    CASE WHEN bucket >= 0 THEN CAST(DATE '{_MONDAY}' + 7 * bucket AS DATE) END AS week_start,
+    sum(t) AS tonnes, sum(s) / {_CFG.shift_divisor} AS shifts
+  FROM terms GROUP BY line, is_proto, bucket
+),
+cov AS (
+  SELECT line, bucket,
+    CASE WHEN coalesce(sum(tonnes) FILTER (WHERE tonnes <> 0), 0) = 0 THEN 0.0
+      ELSE {_r2("coalesce(sum(coalesce(stock_free, 0.0)) FILTER (WHERE tonnes <> 0), 0.0) / sum(tonnes) FILTER (WHERE tonnes <> 0) * 100.0")}
+    END AS pct
+  FROM processed WHERE line IS NOT NULL AND bucket BETWEEN 1 AND 8 GROUP BY ALL
+)
+"""
+
+PRODUCED_SHARE = NETTING + "SELECT row_id, bucket, share, pct FROM sharedp"
+CLAMP_PERCENT = NETTING + "SELECT row_id, bucket, pct FROM sharedp"
+NET_LOAD = NETTING + "SELECT line, is_proto, bucket, tonnes, shifts FROM net"
+NET_AVG_RATE = NETTING + """
+SELECT line, is_proto, bucket,
+  CASE WHEN sum(w) = 0 THEN 0.0 ELSE sum(w * rate_tph) / sum(w) END AS avg_rate
+FROM (SELECT *, (CASE WHEN active THEN 1.0 ELSE 0.0 END) * (1 - pct / 100.0) AS w FROM netted)
+GROUP BY ALL
+"""
+EXTRA_LOAD = NETTING + "SELECT line, is_proto, bucket, tonnes, shifts, bad_rate_rows FROM extra"
+LASER_PROTO_LOAD = NETTING + "SELECT bucket, tonnes, shifts FROM laser"
+LOAD_BOARD = NETTING + "SELECT line, is_proto, bucket, week_start, tonnes, shifts FROM board"
+LOAD_ROLLUP = NETTING + """
+SELECT 'row' AS kind, line, is_proto, bucket, tonnes, shifts FROM board
+UNION ALL SELECT 'line', line, NULL, bucket, sum(tonnes), sum(shifts) FROM board GROUP BY line, bucket
+UNION ALL SELECT 'total', NULL, NULL, bucket, sum(tonnes), sum(shifts) FROM board GROUP BY bucket
+"""
+STOCK_COVERAGE = NETTING + f"SELECT line, bucket, pct, pct < {_CFG.coverage_threshold} AS low FROM cov"
+STOCK_COVERAGE_OVERALL = NETTING + f"""
+SELECT bucket, {_r2("CAST(sum(CAST(pct AS DECIMAL(30, 10))) AS DOUBLE) / nullif(count(*) - 1, 0)")} AS pct,
+  coalesce({_r2("CAST(sum(CAST(pct AS DECIMAL(30, 10))) AS DOUBLE) / nullif(count(*) - 1, 0)")} < {_CFG.coverage_threshold}, false) AS low,
+  {_r2("avg(pct)")} AS mean_pct
+FROM cov GROUP BY bucket
+"""
+ORDER_DETAILS = NETTING + """
+SELECT row_id, bucket,
+  CAST(row_number() OVER (PARTITION BY line, is_proto, bucket ORDER BY share DESC, row_id) AS INTEGER) AS position
+FROM sharedp
+"""
+RATE_EXTREMES = NETTING + """
+SELECT row_id, bucket,
+  CASE WHEN rate_tph = max(rate_tph) OVER g THEN 'fastest'
+       WHEN rate_tph = min(rate_tph) OVER g THEN 'slowest' END AS mark
+FROM detail WINDOW g AS (PARTITION BY line, is_proto, bucket)
+"""
+PRODUCED_BY_ARTICLE = NETTING + """
+SELECT m.material, coalesce(sum(o.net_kg) / 1000.0, 0.0) AS produced_t
+FROM (SELECT DISTINCT material FROM demand WHERE material IS NOT NULL) m
+LEFT JOIN output_log o USING (material) GROUP BY m.material
+"""
+MATCH_LEVEL_COUNTS = PRELUDE + """
+SELECT lv.level, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM (VALUES (0), (1), (2), (3), (4), (-1)) lv(level)
+LEFT JOIN (
+  SELECT coalesce(c.level, -1) AS level, count(*) AS rows
+  FROM demand d LEFT JOIN cascade c USING (material) GROUP BY 1
+) c USING (level)
+"""
+TONNES_TO_SHIFTS = PRELUDE + f""",
+rd AS (SELECT d.*, c.rate_tph FROM demand d LEFT JOIN cascade c USING (material))
+{" UNION ALL ".join(
+    f"SELECT row_id, {b} AS bucket, {c} AS tonnes, rate_tph, "
+    f"CASE WHEN rate_tph <> 0 THEN {_r2(f'{c} / rate_tph / 7.5')} END AS shifts FROM rd"
+    for b, c in zip(range(-1, 9), BUCKET_COLUMNS))}
+"""
+MATCH_ARTICLE = PRELUDE + f"""
+SELECT material, CASE WHEN nr = n THEN {_r2("a")} END AS rate_tph, ids AS run_ids FROM m0
+"""
+MATCH_CLIENT_DIMS = MATCH_ARTICLE.replace("FROM m0", "FROM m1")
+MATCH_CLIENT_THICKNESS = MATCH_ARTICLE.replace("FROM m0", "FROM m2")
+MATCH_CLIENT = MATCH_ARTICLE.replace("FROM m0", "FROM m3")
+CLEAN_DEMAND = PRELUDE + "SELECT * FROM demand"
+DETAIL_ROWS = PRELUDE + """
+SELECT row_id, bucket, material, line, is_proto, tonnes, shifts, sold_to, ship_to, true AS active
+FROM processed WHERE NOT (tonnes = 0 AND shifts = 0)
+"""
+UNMATCHED_DEMAND_REPORT = PRELUDE + f"""
+SELECT d.material, coalesce(c.level, -1) AS level, count(*) AS rows, sum({_TOTAL}) AS tonnes, any_value(f.routing) AS routing
+FROM demand d LEFT JOIN cascade c USING (material) LEFT JOIN firsts f USING (material)
+WHERE c.rate_tph IS NULL OR c.rate_tph = 0
+GROUP BY d.material, coalesce(c.level, -1)
+"""
+LINE_RATE_CALIBRATION = PRELUDE + f"""
+SELECT station, proto, {_r2("avg(rate_tph)")} AS rate_tph, count(*) AS runs
+FROM trimmed WHERE station IS NOT NULL AND proto IN (0, 1) GROUP BY ALL
+"""

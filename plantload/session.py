@@ -49,3 +49,14 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs."""
     tag = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/plantload/{job}/{tag}"
+
+
+def reused(df):
+    """Keeps a step that several branches of a plan read, spilling to disk.
+
+    Later plans read the kept blocks instead of recomputing the step; a lost
+    block is rebuilt from lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
