@@ -92,9 +92,18 @@ def zero_false_backlog(demand: DataFrame, cfg: PlanConfig) -> DataFrame:
 
 def clean_demand(order_book: DataFrame, cfg: PlanConfig) -> DataFrame:
     """The current export of one plant, cleaned and flagged, one row per ``row_id``."""
-    demand = filter_plant(current_export(order_book), cfg.plant_pattern)
+    return clean_exports(current_export(order_book), cfg).drop("snapshot_at")
+
+
+def clean_exports(order_book: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Every export of one plant cleaned and flagged, keeping ``snapshot_at``.
+
+    ``order_book`` must already hold one copy per ``(row_id, snapshot_at)``.
+    """
+    demand = filter_plant(order_book, cfg.plant_pattern)
     demand = zero_false_backlog(coerce_buckets(demand), cfg)
     return demand.select(
+        "snapshot_at",
         *[
             normalize_routing(F.col("routing")).alias("routing")
             if c == "routing"

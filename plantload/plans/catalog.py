@@ -534,3 +534,11 @@ def daily_work_order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "weight_t",
     )
     return work_orders.work_order_hours(out_df).select("row_id", "line", "order_no", "material", "level", "rate_tph", "hours")
+
+
+def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-book exports streamed oldest first; the board of the latest one."""
+    from plantload.streaming import refresh
+
+    out = work_dir(spark, "refresh_stream", data_dir)
+    return refresh.refresh_stream(spark, data_dir, load_tables(spark, data_dir), out, CFG)
