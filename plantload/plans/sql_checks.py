@@ -280,7 +280,7 @@ STOCK_COVERAGE = NETTING + f"SELECT line, bucket, pct, pct < {_CFG.coverage_thre
 STOCK_COVERAGE_OVERALL = NETTING + f"""
 SELECT bucket, {_r2("CAST(sum(CAST(pct AS DECIMAL(30, 10))) AS DOUBLE) / nullif(count(*) - 1, 0)")} AS pct,
   coalesce({_r2("CAST(sum(CAST(pct AS DECIMAL(30, 10))) AS DOUBLE) / nullif(count(*) - 1, 0)")} < {_CFG.coverage_threshold}, false) AS low,
-  {_r2("avg(pct)")} AS mean_pct
+  {_r2("CAST(sum(CAST(pct AS DECIMAL(30, 10))) AS DOUBLE) / count(*)")} AS mean_pct
 FROM cov GROUP BY bucket
 """
 ORDER_DETAILS = NETTING + """
