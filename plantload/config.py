@@ -68,6 +68,8 @@ class PlanConfig:
     ``dims`` chooses how level 1 compares dimensions: ``"crossed"`` compares
     demand length with run thickness and demand thickness with run length, as
     the plant's historical rule does; ``"aligned"`` compares like with like.
+    ``shifts_per_day`` is how many shifts a line works in one day, for the
+    forecast of work orders finished today.
     ``netting`` chooses how output is netted over earlier buckets:
     ``"carry"`` skips a bucket that output does not exceed, ``"fifo"`` uses
     output up bucket by bucket.
@@ -76,6 +78,7 @@ class PlanConfig:
     as_of: dt.date = dt.date(2026, 3, 18)
     plant_pattern: str = "ORVAL"
     hours_per_shift: float = 7.5
+    shifts_per_day: int = 3
     laser_station: str = "LAS1"
     laser_rate_cap: float = 0.75
     trim_quantile: float = 0.9

@@ -536,6 +536,17 @@ def daily_work_order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_orders.work_order_hours(out_df).select("row_id", "line", "order_no", "material", "level", "rate_tph", "hours")
 
 
+def work_orders_finished_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: the open work orders forecast to finish within today's shifts.
+
+    Orders are worked in queue order at their daily matched rate; an order
+    counts when its running hours fit in ``shifts_per_day`` shifts.
+    """
+    hours = work_orders.work_order_hours(_daily(spark, data_dir, run_ids=False))
+    flags = work_orders.finished_today(hours.select("row_id", "line", "order_no", "weight_t", "hours"), CFG)
+    return work_orders.finished_today_by_line(flags, CFG)
+
+
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-book exports streamed oldest first; the board of the latest one."""
     from plantload.streaming import refresh

@@ -20,6 +20,11 @@ SESSION_DEFAULTS = {
 }
 
 
+# Private work folders of local sessions that name no checkpoint folder, by
+# application id.  The setting cannot change once a session runs.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", app: str = "plantload", **conf: str) -> SparkSession:
     """A session with adaptive execution on; extra ``conf`` entries win."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
@@ -38,8 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="plantload-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="plantload-")
+        root = _LOCAL_ROOTS[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

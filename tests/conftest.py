@@ -12,10 +12,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="plantload-tests-"),
     }
     session = build_session("local[*]", "plantload-tests", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="plantload-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
