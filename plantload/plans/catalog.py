@@ -31,7 +31,7 @@ from plantload.operators import (
 )
 from plantload.plans.weekly import BOARD_COLUMNS, WeeklyRun, publish, report_from_snapshot, save_processed
 from plantload.plans import weekly
-from plantload.session import work_dir
+from plantload.session import release_kept, work_dir
 from plantload.sources import load_tables, scan_history as history_scan, sinks
 from plantload.sources import tables as raw
 from plantload.sources.cache_text import (
@@ -46,6 +46,7 @@ CFG = PlanConfig()
 
 
 def _run(spark: SparkSession, data_dir: str, **kw) -> WeeklyRun:
+    release_kept()
     return WeeklyRun(spark, load_tables(spark, data_dir), CFG, **kw)
 
 
@@ -501,6 +502,7 @@ def validate_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark, data_dir, run_ids=True):
+    release_kept()
     runs = history_scan(raw.read_table(spark, data_dir, "run_history"))
     return work_orders.match_work_orders(_orders(spark, data_dir), runs, CFG, run_ids=run_ids)
 

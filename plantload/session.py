@@ -58,6 +58,10 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/plantload/{job}/{tag}"
 
 
+# Steps kept by :func:`reused` since the last :func:`release_kept`.
+_KEPT: list = []
+
+
 def reused(df):
     """Keeps a step that several branches of a plan read, spilling to disk.
 
@@ -66,4 +70,17 @@ def reused(df):
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(kept)
+    return kept
+
+
+def release_kept() -> None:
+    """Drops the blocks of every step kept so far.
+
+    A job calls this before it builds a new run, so one long session running
+    many jobs holds the intermediates of one job at a time.  Frames built
+    earlier stay valid; they recompute from lineage if read again.
+    """
+    while _KEPT:
+        _KEPT.pop().unpersist(blocking=False)
