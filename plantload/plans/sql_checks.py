@@ -335,3 +335,33 @@ LINE_RATE_CALIBRATION = PRELUDE + f"""
 SELECT station, proto, {_r2("avg(rate_tph)")} AS rate_tph, count(*) AS runs
 FROM trimmed WHERE station IS NOT NULL AND proto IN (0, 1) GROUP BY ALL
 """
+FILTER_PLANT = f"""
+SELECT row_id, snapshot_at, plant FROM order_book
+WHERE contains(lower(plant), lower('{_CFG.plant_pattern}'))
+"""
+COERCE_BUCKETS = f"""
+SELECT DISTINCT ON (row_id, snapshot_at) row_id, snapshot_at,
+  {", ".join(f"{_cell(c)} AS {c}" for c in BUCKET_COLUMNS)}
+FROM order_book
+"""
+CAP_LASER_RATE = PRELUDE + """
+SELECT run_id, station, rate_tph FROM capped
+"""
+NORMALIZE_ROUTING = PRELUDE + """
+SELECT row_id, routing AS routing_raw,
+  CASE WHEN contains(routing, 'LAS1') THEN 'LAS1.' ELSE routing END AS routing
+FROM ob_cur
+"""
+FLAG_PROTO_SALES_TYPE = PRELUDE + """
+SELECT row_id, sales_type,
+  coalesce(sales_type IN ('AM Prototype Order', 'AM Free Prototype'), false) AS is_proto
+FROM ob_cur
+"""
+FIRST_ROW_PER_ARTICLE = PRELUDE + """
+SELECT material, row_id, sold_to, is_proto, routing, length, width, thickness FROM firsts
+"""
+MAP_ROUTING_TO_LINE = PRELUDE + f"""
+SELECT DISTINCT d.routing, coalesce(rt.line, d.routing) AS line
+FROM demand d LEFT JOIN {_routes()} ON rt.routing = d.routing
+WHERE d.routing IS NOT NULL
+"""
