@@ -365,3 +365,21 @@ SELECT DISTINCT d.routing, coalesce(rt.line, d.routing) AS line
 FROM demand d LEFT JOIN {_routes()} ON rt.routing = d.routing
 WHERE d.routing IS NOT NULL
 """
+DROP_ZERO_DEMAND = PRELUDE + f"""
+SELECT row_id, total FROM (SELECT row_id, {_TOTAL} AS total FROM demand) WHERE total <> 0
+"""
+DROP_UNRATED_ROWS = PRELUDE + """
+SELECT d.row_id FROM demand d JOIN cascade c USING (material)
+WHERE c.rate_tph IS NOT NULL AND c.rate_tph <> 0
+"""
+ZERO_FALSE_BACKLOG = PRELUDE + f""",
+cur_cells AS (SELECT row_id, sales_type, {", ".join(f"{_cell(c)} AS {c}_" for c in BUCKET_COLUMNS)} FROM ob_cur),
+hits AS (
+  SELECT row_id, backlog_,
+    coalesce(contains(lower(sales_type), 'hire work') AND ({_FORECAST_SUM}) = 0, false) AS hit
+  FROM cur_cells
+)
+SELECT row_id, backlog_ AS backlog_before, CASE WHEN hit THEN 0.0 ELSE backlog_ END AS backlog_after, hit
+FROM hits
+"""
+SCAN_PRODUCTION = "SELECT material, net_kg FROM output_log"
