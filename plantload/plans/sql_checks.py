@@ -383,3 +383,61 @@ SELECT row_id, backlog_ AS backlog_before, CASE WHEN hit THEN 0.0 ELSE backlog_
 FROM hits
 """
 SCAN_PRODUCTION = "SELECT material, net_kg FROM output_log"
+
+_PLAIN = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _trimmed(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _dim(i: int) -> str:
+    t = _trimmed(f"string_split(replace(format, ' mm', ''), 'x')[{i}]")
+    return f"CASE WHEN regexp_full_match({t}, {_PLAIN}) THEN {_r2(f'CAST({t} AS DOUBLE)')} ELSE 0.0 END"
+
+
+_MARKER_IS_PROTO = (
+    "NOT coalesce(proto_marker IS NULL OR proto_marker = '' OR contains(proto_marker, 'nan') "
+    "OR proto_marker IN ('Nan', 'NaN', 'NAN'), true)"
+)
+_ARTICLE = _trimmed("article")
+_MATERIAL = f"CASE WHEN regexp_full_match({_ARTICLE}, {_PLAIN}) THEN TRY_CAST(trunc(CAST({_ARTICLE} AS DOUBLE)) AS BIGINT) END"
+_FRACTION_TEXT = f"replace({_trimmed('day_fraction')}, ',', '.')"
+_FRACTION = f"CASE WHEN regexp_full_match({_FRACTION_TEXT}, {_PLAIN}) THEN CAST({_FRACTION_TEXT} AS DOUBLE) END"
+
+FLAG_PROTO_PRESENCE = f"SELECT row_id, proto_marker, {_MARKER_IS_PROTO} AS is_proto FROM work_orders"
+PARSE_DIMENSIONS = f"""
+SELECT row_id, format, {_dim(1)} AS thickness, {_dim(2)} AS length, {_dim(3)} AS width FROM work_orders
+"""
+FORMAT_NUMBER_EU = """
+SELECT row_id, coalesce(translate(format('{:,.2f}', weight_t), ',.', '.,'), '0') AS weight_text FROM work_orders
+"""
+VALIDATE_MATCH_KEYS = f"""
+SELECT row_id, {_MATERIAL} AS material, ({_MATERIAL}) IS NOT NULL AS key_ok,
+  {_dim(1)} AS thickness, {_dim(2)} AS length, {_dim(3)} AS width
+FROM work_orders
+"""
+ADAPT_WORK_ORDERS = f"""
+SELECT row_id, line AS routing, article AS article_text, client, {_MARKER_IS_PROTO} AS is_proto,
+  {_dim(1)} AS thickness, {_dim(2)} AS length, {_dim(3)} AS width
+FROM work_orders
+"""
+SCAN_HISTORY = f"""
+SELECT run_id, articles, clients, CASE WHEN proto IN (0, 1) THEN proto END AS proto,
+  thickness, width, length, station, CASE WHEN isnan(rate_tph) THEN NULL ELSE rate_tph END AS rate_tph,
+  run_date, {_FRACTION} AS day_fraction, tonnes, hours
+FROM run_history
+"""
+RUN_TIMESTAMP = f"""
+WITH t AS (
+  SELECT run_id,
+    date_trunc('second', run_date + to_microseconds(CAST(round(({_FRACTION}) * 86400000000) AS BIGINT))) AS run_time
+  FROM run_history
+)
+SELECT run_id, run_time, strftime(run_time, '%d/%m/%Y %H:%M:%S') AS run_text FROM t
+"""
+SCAN_DEMAND = f"""
+SELECT row_id, snapshot_at AS export_time, material, plant, sold_to, ship_to, sales_type, routing,
+  length, width, thickness, {", ".join(f"{_cell(c)} AS {c}" for c in BUCKET_COLUMNS)}, stock_free
+FROM order_book
+"""
