@@ -441,3 +441,77 @@ SELECT row_id, snapshot_at AS export_time, material, plant, sold_to, ship_to, sa
   length, width, thickness, {", ".join(f"{_cell(c)} AS {c}" for c in BUCKET_COLUMNS)}, stock_free
 FROM order_book
 """
+
+
+def _daily_routes() -> str:
+    rows = ", ".join(
+        f"('{r}', {p}, {s})" for routings, p, s in _CFG.daily_routing_rates for r in routings
+    )
+    return f"(VALUES {rows}) AS rt(routing, proto_rate, serie_rate)"
+
+
+def _level_stats(name: str, cond: str) -> str:
+    return f"""{name} AS (
+  SELECT k.line, k.material, count(*) AS n, count(h.rate_tph) AS nr, avg(h.rate_tph) AS a,
+    list(DISTINCT h.run_id ORDER BY h.run_id) AS ids
+  FROM keys k JOIN hist h ON {cond} GROUP BY 1, 2
+)"""
+
+
+_CLIENT = "h.proto = k.kp AND contains(h.clients, k.cl)"
+DAILY_PRELUDE = f"""
+WITH
+hist AS (
+  SELECT run_id, articles, clients, CASE WHEN proto IN (0, 1) THEN proto END AS proto,
+    thickness, width, length, CASE WHEN isnan(rate_tph) THEN NULL ELSE rate_tph END AS rate_tph
+  FROM run_history
+),
+wo AS (
+  SELECT row_id, line, order_no, weight_t, client, {_MATERIAL} AS material, {_MARKER_IS_PROTO} AS is_proto,
+    {_dim(1)} AS thickness, {_dim(2)} AS length, {_dim(3)} AS width
+  FROM work_orders
+),
+firsts AS (
+  SELECT DISTINCT ON (line, material) line, material, row_id, client, is_proto, thickness, length, width
+  FROM wo WHERE material IS NOT NULL ORDER BY line, material, row_id
+),
+keys AS (
+  SELECT *, CASE WHEN length(client) > 0 THEN client END AS cl, CASE WHEN is_proto THEN 1 ELSE 0 END AS kp
+  FROM firsts
+),
+{_level_stats("m0", "contains(h.articles, CAST(k.material AS VARCHAR))")},
+{_level_stats("m1", _CLIENT + f" AND {_r2('h.thickness')} = k.length AND {_r2('h.width')} = k.width AND {_r2('h.length')} = k.thickness")},
+{_level_stats("m2", _CLIENT + f" AND {_r2('h.thickness')} = k.thickness")},
+{_level_stats("m3", _CLIENT)},
+m4 AS (
+  SELECT k.line, k.material, CASE WHEN k.is_proto THEN rt.proto_rate ELSE rt.serie_rate END AS rate
+  FROM keys k JOIN {_daily_routes()} ON k.line = rt.routing
+),
+cascade AS (
+  SELECT k.line, k.material,
+    CASE WHEN m0.n > 0 THEN 0 WHEN m1.n > 0 THEN 1 WHEN m2.n > 0 THEN 2 WHEN m3.n > 0 THEN 3
+         WHEN m4.rate IS NOT NULL THEN 4 ELSE -1 END AS level,
+    CASE WHEN m0.n > 0 THEN CASE WHEN m0.nr = m0.n THEN {_r2("m0.a")} END
+         WHEN m1.n > 0 THEN CASE WHEN m1.nr = m1.n THEN {_r2("m1.a")} END
+         WHEN m2.n > 0 THEN CASE WHEN m2.nr = m2.n THEN {_r2("m2.a")} END
+         WHEN m3.n > 0 THEN CASE WHEN m3.nr = m3.n THEN {_r2("m3.a")} END
+         ELSE {_r2("m4.rate")} END AS rate_tph,
+    CASE WHEN m0.n > 0 THEN m0.ids WHEN m1.n > 0 THEN m1.ids WHEN m2.n > 0 THEN m2.ids
+         WHEN m3.n > 0 THEN m3.ids ELSE [] END AS run_ids
+  FROM keys k LEFT JOIN m0 USING (line, material) LEFT JOIN m1 USING (line, material)
+    LEFT JOIN m2 USING (line, material) LEFT JOIN m3 USING (line, material) LEFT JOIN m4 USING (line, material)
+),
+orders AS (
+  SELECT w.row_id, w.line, w.order_no, w.weight_t, w.material,
+    CASE WHEN w.material IS NULL THEN -1 ELSE coalesce(c.level, -1) END AS level,
+    CASE WHEN w.material IS NOT NULL THEN c.rate_tph END AS rate_tph,
+    CASE WHEN w.material IS NOT NULL THEN coalesce(c.run_ids, []) ELSE [] END AS run_ids
+  FROM wo w LEFT JOIN cascade c USING (line, material)
+)
+"""
+MATCH_WORK_ORDERS = DAILY_PRELUDE + "SELECT row_id, line, material, level, rate_tph, run_ids FROM orders"
+_HOURS = f"CASE WHEN rate_tph <> 0 THEN {_r2('weight_t / rate_tph')} END"
+WORK_ORDER_HOURS = DAILY_PRELUDE + f"SELECT row_id, rate_tph, {_HOURS} AS hours FROM orders"
+DAILY_WORK_ORDER_RATES = DAILY_PRELUDE + f"""
+SELECT row_id, line, order_no, material, level, rate_tph, {_HOURS} AS hours FROM orders
+"""
