@@ -8,7 +8,7 @@ constant is one complete statement.
 
 from __future__ import annotations
 
-from plantload.config import BUCKET_COLUMNS, PlanConfig
+from plantload.config import BUCKET_COLUMNS, LEVEL_DESCRIPTIONS, PlanConfig
 
 _CFG = PlanConfig()
 
@@ -515,3 +515,35 @@ WORK_ORDER_HOURS = DAILY_PRELUDE + f"SELECT row_id, rate_tph, {_HOURS} AS hours
 DAILY_WORK_ORDER_RATES = DAILY_PRELUDE + f"""
 SELECT row_id, line, order_no, material, level, rate_tph, {_HOURS} AS hours FROM orders
 """
+MATCH_LINE_DEFAULT = PRELUDE + "SELECT material, rate AS rate_tph, note FROM m4"
+
+
+def _is_junk(c: str) -> str:
+    t = f"replace(regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), ',', '.')"
+    return f"CASE WHEN regexp_full_match({t}, {_PLAIN}) THEN 0 ELSE 1 END"
+
+
+CLEANING_AUDIT = PRELUDE + f"""
+SELECT CAST(count_if(hit) AS BIGINT) AS hire_work_zeroed,
+  CAST(count_if(CASE WHEN hit THEN 0.0 ELSE backlog_ END > 0) AS BIGINT) AS backlog_rows,
+  CAST(sum({" + ".join(_is_junk(c) for c in BUCKET_COLUMNS)}) AS BIGINT) AS junk_cells
+FROM (
+  SELECT *, coalesce(contains(lower(sales_type), 'hire work') AND ({_FORECAST_SUM}) = 0, false) AS hit FROM cells
+)
+"""
+
+
+def _descriptions() -> str:
+    cases = " ".join(f"WHEN {lv} THEN '{text.replace(chr(39), chr(39) * 2)}'" for lv, text in LEVEL_DESCRIPTIONS)
+    return f"CASE c.level WHEN 4 THEN 'Moyenne ligne ' || rt.line {cases} END"
+
+
+MATCH_PROVENANCE = PRELUDE + f"""
+SELECT c.material,
+  CASE WHEN c.level = -1 THEN 'None#-1'
+       WHEN c.level = 4 THEN c.note || '#4'
+       ELSE '[' || array_to_string(c.run_ids, ', ') || ']#' || CAST(c.level AS VARCHAR) END AS tag,
+  CAST(len(c.run_ids) AS INTEGER) AS runs,
+  {_descriptions()} AS description
+FROM cascade c LEFT JOIN firsts f USING (material) LEFT JOIN {_routes()} ON rt.routing = f.routing
+"""
