@@ -547,3 +547,21 @@ SELECT c.material,
   {_descriptions()} AS description
 FROM cascade c LEFT JOIN firsts f USING (material) LEFT JOIN {_routes()} ON rt.routing = f.routing
 """
+RATE_CACHE_REBUILD = MATCH_CASCADE
+PROCESSED_SNAPSHOT = PROJECT_PROCESSED
+ROLL_PLAN_FORWARD = f"""
+SELECT line, week_start, CAST(datediff('day', DATE '{_MONDAY}', week_start) / 7 AS INTEGER) AS bucket, shifts
+FROM planned_shifts
+WHERE datediff('day', DATE '{_MONDAY}', week_start) BETWEEN 0 AND 56
+  AND datediff('day', DATE '{_MONDAY}', week_start) % 7 = 0
+"""
+MONTHLY_FORECAST = f"""
+WITH days AS (
+  SELECT w.week_start, w.total, unnest(generate_series(w.week_start, w.week_start + INTERVAL 4 DAY, INTERVAL 1 DAY)) AS day
+  FROM weekly_totals w
+  WHERE datediff('day', DATE '{_MONDAY}', w.week_start) IN (0, 7, 14, 21, 28, 35, 42, 49)
+)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month_start,
+  CAST(sum(CAST(total * 0.2 AS DECIMAL(30, 10))) AS DOUBLE) AS tonnes
+FROM days GROUP BY 1
+"""
