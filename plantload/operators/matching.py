@@ -19,7 +19,7 @@ of all runs is summed map-side and never gathers in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,19 +96,67 @@ def proto_key(is_proto: Column) -> Column:
     return F.when(is_proto, F.lit(1)).when(~is_proto, F.lit(0))
 
 
-@dataclass
 class MatchInputs:
-    """Keys and history prepared once and shared by every level."""
+    """Keys and history prepared once and shared by every level.
 
-    key_cols: tuple[str, ...]
-    keys: DataFrame
-    runs: DataFrame
-    article_bridge: DataFrame
-    client_bridge: DataFrame
-    client_stats: DataFrame
-    article_stats: DataFrame
-    defaults: DataFrame
-    cfg: PlanConfig
+    The bridges and per-text statistics are built on first use, so a report
+    that needs one level builds only that level's inputs.
+    """
+
+    def __init__(self, key_cols, keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConfig):
+        self.key_cols = tuple(key_cols)
+        self.keys = keys
+        self.runs = runs
+        self.defaults = defaults
+        self.cfg = cfg
+
+    @cached_property
+    def article_stats(self) -> DataFrame:
+        return reused(_stats(self.runs.where(F.col("articles").isNotNull()), "articles"))
+
+    @cached_property
+    def article_bridge(self) -> DataFrame:
+        return reused(
+            containment_bridge(
+                self.keys.select(F.col("article_text").alias("k")),
+                self.article_stats.select(F.col("articles").alias("t")),
+                NUMBER_RUN,
+            )
+        )
+
+    @cached_property
+    def run_stats(self) -> DataFrame:
+        client_runs = self.runs.where(F.col("clients").isNotNull() & F.col("proto").isNotNull())
+        return reused(
+            _stats(
+                client_runs,
+                "clients",
+                "proto",
+                r2("thickness").alias("t2"),
+                r2("width").alias("w2"),
+                r2("length").alias("l2"),
+            )
+        )
+
+    @cached_property
+    def client_bridge(self) -> DataFrame:
+        return reused(
+            containment_bridge(self.keys.select(F.col("client").alias("k")), self.run_stats.select(F.col("clients").alias("t")))
+        )
+
+    @cached_property
+    def client_stats(self) -> DataFrame:
+        bridge, stats = self.client_bridge, self.run_stats
+        return reused(
+            _sum_stats(
+                bridge.join(stats, bridge["t"] == stats["clients"]),
+                F.col("k").alias("client"),
+                "proto",
+                "t2",
+                "w2",
+                "l2",
+            )
+        )
 
 
 def prepare(keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConfig, key_cols=("material",)) -> MatchInputs:
@@ -123,37 +171,7 @@ def prepare(keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConf
     keys = reused(
         keys.select(*key_cols, *KEY_FIELDS).withColumn("client", F.when(F.length("client") > 0, F.col("client")))
     )
-    runs = reused(runs)
-    article_stats = reused(_stats(runs.where(F.col("articles").isNotNull()), "articles"))
-    article_bridge = reused(
-        containment_bridge(
-            keys.select(F.col("article_text").alias("k")),
-            article_stats.select(F.col("articles").alias("t")),
-            NUMBER_RUN,
-        )
-    )
-    client_runs = runs.where(F.col("clients").isNotNull() & F.col("proto").isNotNull())
-    run_stats = _stats(
-        client_runs,
-        "clients",
-        "proto",
-        r2("thickness").alias("t2"),
-        r2("width").alias("w2"),
-        r2("length").alias("l2"),
-    )
-    run_stats = reused(run_stats)
-    client_bridge = reused(
-        containment_bridge(keys.select(F.col("client").alias("k")), run_stats.select(F.col("clients").alias("t")))
-    )
-    client_stats = reused(_sum_stats(
-        client_bridge.join(run_stats, client_bridge["t"] == run_stats["clients"]),
-        F.col("k").alias("client"),
-        "proto",
-        "t2",
-        "w2",
-        "l2",
-    ))
-    return MatchInputs(key_cols, keys, runs, article_bridge, client_bridge, client_stats, article_stats, defaults, cfg)
+    return MatchInputs(key_cols, keys, reused(runs), defaults, cfg)
 
 
 def _dims_on(mi: MatchInputs) -> list[tuple[str, str]]:
