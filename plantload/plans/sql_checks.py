@@ -565,3 +565,18 @@ SELECT CAST(date_trunc('month', day) AS DATE) AS month_start,
   CAST(sum(CAST(total * 0.2 AS DECIMAL(30, 10))) AS DOUBLE) AS tonnes
 FROM days GROUP BY 1
 """
+_CAPACITY = _CFG.shifts_per_day * _CFG.hours_per_shift
+WORK_ORDERS_FINISHED_TODAY = DAILY_PRELUDE + f""",
+hrs AS (SELECT row_id, line, weight_t, {_HOURS} AS hours FROM orders),
+queue AS (
+  SELECT *, sum(coalesce(hours, 0)) OVER (PARTITION BY line ORDER BY row_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ends_after
+  FROM hrs
+),
+flags AS (SELECT *, coalesce(hours IS NOT NULL AND ends_after <= {_CAPACITY} + 1e-9, false) AS done FROM queue)
+SELECT line, count(*) AS open_orders, count_if(done) AS finished_orders,
+  coalesce(sum(CASE WHEN done THEN weight_t END), 0.0) AS finished_tonnes,
+  coalesce(sum(CASE WHEN done THEN hours END), 0.0) AS finished_hours,
+  count_if(hours IS NULL) AS orders_without_hours, CAST({_CAPACITY} AS DOUBLE) AS capacity_hours
+FROM flags GROUP BY line
+"""
