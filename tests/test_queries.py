@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from plantload.plans import catalog, sql_checks
+from plantload.plans import catalog, plain_sql
 from tests.frames import assert_same, duck
 
 NAMES = sorted(
     n.lower()
-    for n in dir(sql_checks)
+    for n in dir(plain_sql)
     if n.isupper() and not n.startswith("_") and callable(getattr(catalog, n.lower(), None))
 )
 
@@ -23,4 +23,4 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_report_equals_sql(spark, tables, name):
     path, con = tables
-    assert_same(getattr(catalog, name)(spark, path), con, getattr(sql_checks, name.upper()))
+    assert_same(getattr(catalog, name)(spark, path), con, getattr(plain_sql, name.upper()))
