@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,29 +59,15 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/plantload/{job}/{tag}"
 
 
-# Steps kept by :func:`reused` since the last :func:`release_kept`.
-_KEPT: list = []
+def reused(df: DataFrame) -> DataFrame:
+    """Writes a step that several branches of a plan read, and reads it back.
 
-
-def reused(df):
-    """Keeps a step that several branches of a plan read, spilling to disk.
-
-    Later plans read the kept blocks instead of recomputing the step; a lost
-    block is rebuilt from lineage.
-    """
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _KEPT.append(kept)
-    return kept
-
-
-def release_kept() -> None:
-    """Drops the blocks of every step kept so far.
-
-    A job calls this before it builds a new run, so one long session running
-    many jobs holds the intermediates of one job at a time.  Frames built
-    earlier stay valid; they recompute from lineage if read again.
+    The step lands as a Parquet table in a fresh folder of the shared work
+    area, so it is computed once, later plans start from a file scan (short
+    lineage, small plans, pushdown into the scan), and a lost executor costs
+    a re-read instead of a recomputation of everything before the step.
     """
-    while _KEPT:
-        _KEPT.pop().unpersist(blocking=False)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/plantload/steps/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
