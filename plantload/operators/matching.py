@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from plantload.config import PlanConfig
 from plantload.functions import r2
 from plantload.functions.numbers import SUM_TYPE
-from plantload.session import reused
+from plantload.session import kept, reused
 
 # Characters an integer's decimal text can hold: a material number can only
 # occur inside a run of them.
@@ -112,11 +112,11 @@ class MatchInputs:
 
     @cached_property
     def article_stats(self) -> DataFrame:
-        return reused(_stats(self.runs.where(F.col("articles").isNotNull()), "articles"))
+        return kept(_stats(self.runs.where(F.col("articles").isNotNull()), "articles"))
 
     @cached_property
     def article_bridge(self) -> DataFrame:
-        return reused(
+        return kept(
             containment_bridge(
                 self.keys.select(F.col("article_text").alias("k")),
                 self.article_stats.select(F.col("articles").alias("t")),
@@ -127,7 +127,7 @@ class MatchInputs:
     @cached_property
     def run_stats(self) -> DataFrame:
         client_runs = self.runs.where(F.col("clients").isNotNull() & F.col("proto").isNotNull())
-        return reused(
+        return kept(
             _stats(
                 client_runs,
                 "clients",
@@ -140,14 +140,14 @@ class MatchInputs:
 
     @cached_property
     def client_bridge(self) -> DataFrame:
-        return reused(
+        return kept(
             containment_bridge(self.keys.select(F.col("client").alias("k")), self.run_stats.select(F.col("clients").alias("t")))
         )
 
     @cached_property
     def client_stats(self) -> DataFrame:
         bridge, stats = self.client_bridge, self.run_stats
-        return reused(
+        return kept(
             _sum_stats(
                 bridge.join(stats, bridge["t"] == stats["clients"]),
                 F.col("k").alias("client"),

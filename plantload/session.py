@@ -59,6 +59,14 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/plantload/{job}/{tag}"
 
 
+# Steps written in this process: (application, plan hash) -> [(plan, input
+# files, the written step)].  Input files are never rewritten in place
+# (new data lands in new files), so the same plan over the same files is the
+# same step, and a second report of one session reads it instead of writing
+# it again.
+_WRITTEN: dict[tuple[str, int], list] = {}
+
+
 def reused(df: DataFrame) -> DataFrame:
     """Writes a step that several branches of a plan read, and reads it back.
 
@@ -66,8 +74,31 @@ def reused(df: DataFrame) -> DataFrame:
     area, so it is computed once, later plans start from a file scan (short
     lineage, small plans, pushdown into the scan), and a lost executor costs
     a re-read instead of a recomputation of everything before the step.
+    The same plan over the same input files is written once per session.
     """
+    if getattr(df, "_written_step", False):
+        return df
     spark = df.sparkSession
+    files = tuple(sorted(df.inputFiles()))
+    key = (spark.sparkContext.applicationId, df.semanticHash())
+    for source, source_files, written in _WRITTEN.get(key, []):
+        if source_files == files and df.sameSemantics(source):
+            return written
     path = f"{checkpoint_root(spark)}/plantload/steps/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._written_step = True
+    _WRITTEN.setdefault(key, []).append((df, files, out))
+    return out
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Keeps a small derived step in executor memory, spilling to disk.
+
+    For aggregates built on written steps: their plans are short, so keeping
+    them costs no large plan, and a lost block is recomputed from the
+    written step below it.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
