@@ -59,8 +59,8 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/plantload/{job}/{tag}"
 
 
-# Steps written in this process: (application, plan hash) -> [(plan, input
-# files, the written step)].  Input files are never rewritten in place
+# Steps written in this process: (application, plan hash) -> [(plan, digest
+# of its input file names, the written step)].  Input files are never rewritten in place
 # (new data lands in new files), so the same plan over the same files is the
 # same step, and a second report of one session reads it instead of writing
 # it again.
@@ -79,7 +79,7 @@ def reused(df: DataFrame) -> DataFrame:
     if getattr(df, "_written_step", False):
         return df
     spark = df.sparkSession
-    files = tuple(sorted(df.inputFiles()))
+    files = hashlib.sha256("\0".join(sorted(df.inputFiles())).encode()).hexdigest()
     key = (spark.sparkContext.applicationId, df.semanticHash())
     for source, source_files, written in _WRITTEN.get(key, []):
         if source_files == files and df.sameSemantics(source):
