@@ -580,3 +580,37 @@ SELECT line, count(*) AS open_orders, count_if(done) AS finished_orders,
   count_if(hours IS NULL) AS orders_without_hours, CAST({_CAPACITY} AS DOUBLE) AS capacity_hours
 FROM flags GROUP BY line
 """
+CACHE_LINE_FIELDS = f"""
+WITH
+t AS (SELECT line_no, text, {_trimmed("text")} AS x FROM rate_cache_lines),
+f AS (
+  SELECT line_no, text, regexp_full_match(x, '([^:]*):([^:]*):(.*):([^:]*)') AS ok,
+    regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 1) AS fm,
+    regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 2) AS fr,
+    regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 3) AS fd,
+    regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 4) AS fl
+  FROM t
+),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(fm, '[+-]?[0-9]+') THEN TRY_CAST(fm AS BIGINT) END AS material,
+    CASE WHEN regexp_full_match(fr, {_PLAIN}) THEN TRY_CAST(fr AS DOUBLE) END AS rate,
+    CASE WHEN regexp_full_match(fl, '[+-]?[0-9]+') THEN TRY_CAST(fl AS INTEGER) END AS level,
+    starts_with(fd, '[') OR ends_with(fd, ']') AS is_list
+  FROM f
+),
+v AS (
+  SELECT *, coalesce(ok AND material IS NOT NULL AND rate IS NOT NULL AND level BETWEEN -1 AND 4
+    AND CASE WHEN is_list THEN regexp_full_match(fd, '\\[([0-9]+(, [0-9]+)*)?\\]')
+             ELSE NOT contains(fd, '[') AND NOT contains(fd, ']') END, false) AS valid
+  FROM p
+)
+"""
+REJECTED_CACHE_LINES = CACHE_LINE_FIELDS + "SELECT line_no, text FROM v WHERE NOT valid"
+RATE_CACHE_IMPORT = CACHE_LINE_FIELDS + """
+SELECT material, CASE WHEN rate <> -1 THEN rate END AS rate_tph,
+  CASE WHEN is_list AND fd <> '[]' THEN list_transform(string_split(fd[2:-2], ', '), lambda s: CAST(s AS BIGINT))
+       ELSE CAST([] AS BIGINT[]) END AS run_ids,
+  CASE WHEN NOT is_list THEN fd END AS note, level
+FROM (SELECT DISTINCT ON (material) * FROM v WHERE valid ORDER BY material, line_no DESC)
+"""
