@@ -582,35 +582,54 @@ FROM flags GROUP BY line
 """
 CACHE_LINE_FIELDS = f"""
 WITH
-t AS (SELECT line_no, text, {_trimmed("text")} AS x FROM rate_cache_lines),
-f AS (
+cl_t AS (SELECT line_no, text, {_trimmed("text")} AS x FROM rate_cache_lines),
+cl_f AS (
   SELECT line_no, text, regexp_full_match(x, '([^:]*):([^:]*):(.*):([^:]*)') AS ok,
     regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 1) AS fm,
     regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 2) AS fr,
     regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 3) AS fd,
     regexp_extract(x, '^([^:]*):([^:]*):(.*):([^:]*)$', 4) AS fl
-  FROM t
+  FROM cl_t
 ),
-p AS (
+cl_p AS (
   SELECT *,
     CASE WHEN regexp_full_match(fm, '[+-]?[0-9]+') THEN TRY_CAST(fm AS BIGINT) END AS material,
     CASE WHEN regexp_full_match(fr, {_PLAIN}) THEN TRY_CAST(fr AS DOUBLE) END AS rate,
     CASE WHEN regexp_full_match(fl, '[+-]?[0-9]+') THEN TRY_CAST(fl AS INTEGER) END AS level,
     starts_with(fd, '[') OR ends_with(fd, ']') AS is_list
-  FROM f
+  FROM cl_f
 ),
-v AS (
+cl_v AS (
   SELECT *, coalesce(ok AND material IS NOT NULL AND rate IS NOT NULL AND level BETWEEN -1 AND 4
     AND CASE WHEN is_list THEN regexp_full_match(fd, '\\[([0-9]+(, [0-9]+)*)?\\]')
              ELSE NOT contains(fd, '[') AND NOT contains(fd, ']') END, false) AS valid
-  FROM p
+  FROM cl_p
 )
 """
-REJECTED_CACHE_LINES = CACHE_LINE_FIELDS + "SELECT line_no, text FROM v WHERE NOT valid"
+REJECTED_CACHE_LINES = CACHE_LINE_FIELDS + "SELECT line_no, text FROM cl_v WHERE NOT valid"
 RATE_CACHE_IMPORT = CACHE_LINE_FIELDS + """
 SELECT material, CASE WHEN rate <> -1 THEN rate END AS rate_tph,
   CASE WHEN is_list AND fd <> '[]' THEN list_transform(string_split(fd[2:-2], ', '), lambda s: CAST(s AS BIGINT))
        ELSE CAST([] AS BIGINT[]) END AS run_ids,
   CASE WHEN NOT is_list THEN fd END AS note, level
-FROM (SELECT DISTINCT ON (material) * FROM v WHERE valid ORDER BY material, line_no DESC)
+FROM (SELECT DISTINCT ON (material) * FROM cl_v WHERE valid ORDER BY material, line_no DESC)
+"""
+_CACHE_ROWS = RATE_CACHE_IMPORT.replace(CACHE_LINE_FIELDS, "")
+_WITH_CACHE = PRELUDE + ",\n" + CACHE_LINE_FIELDS.replace("\nWITH\n", "", 1) + f""",
+cache AS ({_CACHE_ROWS})
+"""
+MATCH_CACHED = _WITH_CACHE + """
+SELECT m.material, CASE WHEN c.material IS NOT NULL THEN c.level ELSE k.level END AS level,
+  CASE WHEN c.material IS NOT NULL THEN c.rate_tph ELSE k.rate_tph END AS rate_tph,
+  CASE WHEN c.material IS NOT NULL THEN c.run_ids ELSE k.run_ids END AS run_ids,
+  CASE WHEN c.material IS NOT NULL THEN c.note ELSE k.note END AS note,
+  c.material IS NOT NULL AS from_cache
+FROM (SELECT DISTINCT material FROM demand WHERE material IS NOT NULL) m
+LEFT JOIN cache c USING (material) LEFT JOIN cascade k USING (material)
+"""
+RATE_CACHE_MERGE = _WITH_CACHE + """
+SELECT material, level, rate_tph, run_ids, note FROM cache
+UNION ALL
+SELECT k.material, k.level, k.rate_tph, k.run_ids, k.note FROM cascade k
+WHERE k.material IN (SELECT material FROM demand) AND k.material NOT IN (SELECT material FROM cache)
 """
