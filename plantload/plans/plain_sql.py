@@ -633,3 +633,11 @@ UNION ALL
 SELECT k.material, k.level, k.rate_tph, k.run_ids, k.note FROM cascade k
 WHERE k.material IN (SELECT material FROM demand) AND k.material NOT IN (SELECT material FROM cache)
 """
+RATE_CACHE_EXPORT = CACHE_LINE_FIELDS + f""",
+cache AS ({_CACHE_ROWS})
+SELECT material,
+  CAST(material AS VARCHAR) || ':' || CASE WHEN rate_tph IS NULL THEN '-1' ELSE printf('%.2f', rate_tph) END || ':'
+  || CASE WHEN len(run_ids) > 0 OR note IS NULL THEN '[' || array_to_string(run_ids, ', ') || ']' ELSE note END
+  || ':' || CAST(level AS VARCHAR) AS text
+FROM cache
+"""
