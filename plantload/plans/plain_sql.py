@@ -641,3 +641,14 @@ SELECT material,
   || ':' || CAST(level AS VARCHAR) AS text
 FROM cache
 """
+_RATED = "rated AS (SELECT d.*, c.rate_tph FROM demand d LEFT JOIN cascade c USING (material))"
+_RATED_FROM_CACHE = CACHE_LINE_FIELDS.replace("\nWITH\n", "", 1) + f""",
+cache AS ({_CACHE_ROWS}),
+cached AS (
+  SELECT m.material, CASE WHEN c.material IS NOT NULL THEN c.rate_tph ELSE k.rate_tph END AS rate_tph
+  FROM (SELECT DISTINCT material FROM demand WHERE material IS NOT NULL) m
+  LEFT JOIN cache c USING (material) LEFT JOIN cascade k USING (material)
+),
+rated AS (SELECT d.*, c.rate_tph FROM demand d LEFT JOIN cached c USING (material))"""
+WEEKLY_LOAD_REFRESH = LOAD_BOARD.replace(_RATED, _RATED_FROM_CACHE)
+WEEKLY_REPORT_FROM_SNAPSHOT = WEEKLY_LOAD_REFRESH
