@@ -652,3 +652,9 @@ cached AS (
 rated AS (SELECT d.*, c.rate_tph FROM demand d LEFT JOIN cached c USING (material))"""
 WEEKLY_LOAD_REFRESH = LOAD_BOARD.replace(_RATED, _RATED_FROM_CACHE)
 WEEKLY_REPORT_FROM_SNAPSHOT = WEEKLY_LOAD_REFRESH
+_BOARD_SELECT = "SELECT line, is_proto, bucket, week_start, tonnes, shifts FROM board"
+PUBLISH_REPORT = LOAD_BOARD.replace(
+    _BOARD_SELECT,
+    f"SELECT DATE '{_CFG.as_of.isoformat()}' AS as_of, (SELECT max(snapshot_at) FROM order_book) AS export_time, "
+    "line, is_proto, bucket, tonnes, shifts FROM board",
+)
