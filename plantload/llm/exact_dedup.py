@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from plantload.llm.tables import lower_ascii, work_path
 
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; without files allotted in advance, which many small stores would fill disks with.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -46,8 +49,9 @@ def extend_state(
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/entries/batch={number}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKS_DB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (
             state.writeStream.outputMode("update")
@@ -58,7 +62,8 @@ def extend_state(
             .awaitTermination()
         )
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     schema = "digest string, at struct<doc_id: bigint, file: string, row: bigint>, group_size bigint, batch int"
     entries = spark.read.schema(schema).parquet(f"{state_dir}/entries")
     latest = entries.groupBy("digest").agg(F.max("at").alias("at"), F.max("group_size").alias("group_size"))
