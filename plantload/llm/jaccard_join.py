@@ -22,9 +22,13 @@ from plantload.llm.words import mixed, shingle_sets
 
 #: Texts that may share a token before it counts as frequent.
 RARE = 8
+#: Texts with which each text of a larger group is compared at first.
+CENTRES = 8
 #: Size of the map of frequent tokens, as a power of two of bits. Tokens that fall on the same
 #: bit are frequent together, which costs time but no links.
 MAP_BITS = 26
+#: 64-bit numbers in the sketch of a token set; each bit says if an odd number of tokens falls on it.
+SKETCH = [f"bits{i}" for i in range(16)]
 
 
 def frequent_tokens(docs: DataFrame, words: int, rare: int = RARE) -> np.ndarray:
@@ -130,14 +134,22 @@ def plausible(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def token_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node, tokens``: the packed token set of one document per node of ``nodes`` (``node, doc_id``)."""
+    """The packed token set and its sketch, for one document per node of ``nodes`` (``node, doc_id``).
+
+    Two sketches can't differ in more bits than the sets do in tokens.
+    """
 
     def read(batches):
         for batch in batches:
-            found = [tokens.tobytes() for tokens in shingle_sets(batch.column("text"), words)]
-            yield pa.record_batch({"node": batch.column("node"), "tokens": pa.array(found, pa.binary())})
+            found = list(shingle_sets(batch.column("text"), words))
+            width = 64 * len(SKETCH)
+            odd = [np.bincount((t % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint8) & 1 for t in found]
+            bits = np.packbits(np.array(odd, np.uint8).reshape(-1, width), axis=1).view(np.int64)
+            held = {"node": batch.column("node"), "tokens": pa.array([t.tobytes() for t in found], pa.binary())}
+            yield pa.record_batch(held | {name: pa.array(bits[:, i].copy()) for i, name in enumerate(SKETCH)})
 
-    return docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInArrow(read, "node bigint, tokens binary")
+    schema = "node bigint, tokens binary, " + ", ".join(f"{name} bigint" for name in SKETCH)
+    return docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInArrow(read, schema)
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -152,6 +164,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
 
+    sets = sets.select("node", "tokens")
     full = pairs.select("a", "b").join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     return full.mapInArrow(compare, "a bigint, b bigint")
 
@@ -166,18 +179,18 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     rows are copies. Other columns are ignored; an empty table gives no rows.
 
     No entry of the index gives all its pairs: up to ``RARE`` texts are compared with each
-    other, more with the first of them; only texts that end up in different components though
-    they share an entry are then compared one by one.
+    other, of more each with a few that are drawn; only texts that end up in different components though
+    they share an entry are then compared one by one, where sketches of their sets leave it open.
     """
     docs = docs.select("doc_id", "text")
     indexed = written(index(docs, words, percent), "index")
     named = indexed.where("entry is null").select("doc_id", "size", "node")
     same = Window.partitionBy("entry")
-    held = F.struct("node", "size", "rank")
+    held = F.struct(F.xxhash64("node", "entry"), "node", "size", "rank")  # drawn anew for each entry
     shared = indexed.where("entry is not null").select(
-        "entry", "node", "size", "rank", F.min(held).over(same).alias("first"), F.max("node").over(same).alias("last"), F.count("*").over(same).alias("n")
+        "entry", "node", "size", "rank", F.min(held).over(same).alias("first"), F.min("node").over(same).alias("least"), F.max("node").over(same).alias("last"), F.count("*").over(same).alias("n")
     )
-    shared = written(shared.where(F.col("first.node") != F.col("last")).distinct(), "shared")
+    shared = written(shared.where("least <> last").drop("least", "last").distinct(), "shared")
     few, many = shared.where(F.col("n") <= RARE), shared.where(F.col("n") > RARE)
     sides = [few.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "rank")]) for s in "ab"]
     near = plausible(sides[0].join(sides[1], "entry").where("node_a < node_b").withColumnsRenamed({"node_a": "a", "node_b": "b"}), percent)
@@ -185,7 +198,8 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         "entry", F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.size").alias("size_a"), F.col("size").alias("size_b"),
         F.col("first.rank").alias("rank_a"), F.col("rank").alias("rank_b"),
     )
-    best = plausible(stars, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+    place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), F.xxhash64("a", "b")))
+    best = plausible(stars, percent).withColumn("place", place).where(F.col("place") <= CENTRES)
     pairs = written(near.select("a", "b").unionByName(best.select("a", "b")).distinct(), "pairs")
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(many.select("node")).distinct()
@@ -194,13 +208,16 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     links = written(similar(pairs, sets, percent), "links")
     grouped = components(links)
 
-    many = many.select("entry", "node").join(grouped, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
+    many = many.select("entry", "node", "size").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     many = written(many, "many")
     sizes = many.groupBy("entry", "component").count()
     main = sizes.groupBy("entry").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    apart = many.join(main, "entry").where("component <> main").select("entry", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    rest = apart.join(many.select("entry", F.col("node").alias("b"), F.col("component").alias("of_b")), "entry").where("of_a <> of_b")
-    rest = written(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
+    marked = many.join(main, "entry").join(sets.drop("tokens"), "node")
+    x, y = marked.where("component <> main").alias("x"), marked.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in SKETCH), F.lit(0))
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    rest = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component")) & close)
+    rest = written(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
         grouped = components(links.unionByName(similar(rest, sets, percent)))
 

@@ -120,9 +120,9 @@ def agreed(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     n = min(len(x), len(y))
     if n < PARAGRAPH:
         return []
-    same = shingles(x[:n], GRAM) == shingles(y[:n], GRAM)
+    total = np.concatenate(([0], np.cumsum(x[:n] == y[:n])))
     span = PARAGRAPH - GRAM + 1
-    total = np.concatenate(([0], np.cumsum(same)))
+    total = np.concatenate(([0], np.cumsum(total[GRAM:] - total[:-GRAM] == GRAM)))
     both = total[span:] - total[:-span]
     good = np.flatnonzero(both >= SIMILARITY * (2 * span - both))
     if not len(good):

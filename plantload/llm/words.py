@@ -90,11 +90,12 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for every ``n`` words in a row; of fewer words, one for the whole sequence."""
     if not len(words):
         return words
-    n = min(n, len(words))
-    out = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        out = mixed(out * np.uint64(3) + words[i : len(words) - n + 1 + i] + np.uint64(1))
-    return out
+    n, out = min(n, len(words)), []
+    for at in range(0, len(words) - n + 1, CHUNK):
+        piece = words[at : at + CHUNK + n - 1]
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(piece * UP[: len(piece)])))
+        out.append(mixed((total[n:] - total[:-n]) * DOWN[: len(piece) - n + 1] + np.uint64(n)))
+    return np.concatenate(out)
 
 
 def hashed_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
