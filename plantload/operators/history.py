@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from plantload.config import PlanConfig
+from plantload.session import reused
+
+#: Chunks into which a group's distinct values are split for ranking.
+CHUNKS = 100
+#: Stations whose thresholds fit into a filter.
+FEW_STATIONS = 100
 
 
 def cap_laser_rate(runs: DataFrame, cfg: PlanConfig) -> DataFrame:
@@ -22,71 +28,36 @@ def exact_quantile(df: DataFrame, group: str, value: str, q: float, accuracy: in
     of the group's ascending non-null values, interpolated between the two
     neighbours.
 
-    A group can hold a large share of all rows, so no group is sorted in one
-    task.  A mergeable sketch (``percentile_approx``) first brackets the two
-    ranks needed; exact counts confirm the bracket (a group whose bracket
-    fails falls back to its whole range), and only the distinct values inside
-    the bracket, with their multiplicities, are ranked exactly.
+    The rows are read once, to count them per group and value.  A group can
+    have any number of values, so these are split into chunks at the values
+    that a sketch gives; chunk totals tell in which chunks the two ranks lie,
+    and only the values of those are ranked.
     """
-    eps = 2.0 / accuracy
-    base = df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(
-        F.col("g").isNotNull() & F.col("v").isNotNull()
-    )
-    sketch = base.groupBy("g").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("v", [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy).alias("ab"),
-    )
-    pos = (F.col("n") - 1) * F.lit(q)
-    sketch = sketch.select(
-        "g",
-        "n",
-        pos.alias("pos"),
-        F.floor(pos).cast("long").alias("lo"),
-        F.ceil(pos).cast("long").alias("hi"),
-        F.col("ab")[0].alias("a"),
-        F.col("ab")[1].alias("b"),
-    )
-    checked = (
-        base.join(sketch, "g")
-        .groupBy("g", "n", "pos", "lo", "hi", "a", "b")
-        .agg(
-            F.count_if(F.col("v") < F.col("a")).alias("below_a"),
-            F.count_if(F.col("v") <= F.col("b")).alias("upto_b"),
-        )
-    )
-    ok = (F.col("below_a") <= F.col("lo")) & (F.col("upto_b") >= F.col("hi") + 1)
-    bands = checked.select(
-        "g",
-        "pos",
-        "lo",
-        "hi",
-        F.when(ok, F.col("a")).alias("a"),
-        F.when(ok, F.col("b")).alias("b"),
-        F.when(ok, F.col("below_a")).otherwise(F.lit(0)).alias("offset"),
+    counts = reused(
+        df.select(F.col(group).alias("g"), F.col(value).alias("v"))
+        .where(F.col("g").isNotNull() & F.col("v").isNotNull())
+        .groupBy("g", "v")
+        .agg(F.count("*").alias("n"))
     )
-    inside = (
-        base.join(bands, "g")
-        .where(
-            (F.col("a").isNull() | (F.col("v") >= F.col("a")))
-            & (F.col("b").isNull() | (F.col("v") <= F.col("b")))
-        )
-        .groupBy("g", "pos", "lo", "hi", "offset", "v")
-        .count()
+    pos = (F.sum("n") - 1) * F.lit(q)
+    groups = counts.groupBy("g").agg(
+        F.percentile_approx("v", [i / CHUNKS for i in range(1, CHUNKS)], accuracy).alias("edges"), pos.alias("pos")
     )
-    w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.select(
-        "g", "pos", "lo", "hi", "v",
-        (F.col("offset") + F.sum("count").over(w) - F.col("count")).alias("first"),
-        (F.col("offset") + F.sum("count").over(w)).alias("after"),
+    placed = counts.join(groups, "g").select(
+        "g", "v", "n", "pos", F.size(F.filter("edges", lambda edge: edge < F.col("v"))).alias("chunk")
     )
-    hits = ranked.groupBy("g", "pos", "lo", "hi").agg(
-        F.min(F.when((F.col("first") <= F.col("lo")) & (F.col("lo") < F.col("after")), F.col("v"))).alias("v_lo"),
-        F.min(F.when((F.col("first") <= F.col("hi")) & (F.col("hi") < F.col("after")), F.col("v"))).alias("v_hi"),
+    by_chunk = Window.partitionBy("g").orderBy("chunk")
+    totals = placed.groupBy("g", "pos", "chunk").agg(F.sum("n").alias("n"))
+    totals = totals.select("g", "chunk", "n", (F.sum("n").over(by_chunk) - F.col("n")).alias("before"), F.floor("pos").alias("lo"), F.ceil("pos").alias("hi"))
+    needed = totals.where("before <= hi and before + n > lo").drop("n")
+    by_value = Window.partitionBy("g", "chunk").orderBy("v")
+    after = F.col("before") + F.sum("n").over(by_value)
+    ranked = placed.join(needed, ["g", "chunk"]).select("g", "v", "pos", "lo", "hi", after.alias("after"), (after - F.col("n")).alias("first"))
+    at = lambda rank: F.min(F.when((F.col("first") <= F.col(rank)) & (F.col(rank) < F.col("after")), F.col("v")))
+    hits = ranked.groupBy("g", "pos", "lo").agg(at("lo").alias("v_lo"), at("hi").alias("v_hi"))
+    threshold = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(
+        F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
     )
-    frac = F.col("pos") - F.col("lo")
-    threshold = F.when(
-        (F.col("lo") == F.col("hi")) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")
-    ).otherwise(F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo")))
     return hits.select(F.col("g").alias(group), threshold.alias("threshold"))
 
 
@@ -94,11 +65,20 @@ def trim_percentile(runs: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Capped runs without those above their station's quantile rate.
 
     Laser runs, null stations and null rates are never trimmed; ``threshold``
-    is the station's quantile, null where none applies.
+    is the station's quantile, null where none applies.  Thresholds of up to
+    ``FEW_STATIONS`` stations become part of the scan's filter, so the history
+    is neither shuffled nor written; more are joined.
     """
     capped = cap_laser_rate(runs, cfg)
     stations = capped.where(F.col("station") != cfg.laser_station)
     thresholds = exact_quantile(stations, "station", "rate_tph", cfg.trim_quantile, cfg.quantile_accuracy)
-    joined = capped.join(thresholds, "station", "left")
+    few = thresholds.limit(FEW_STATIONS + 1).collect()
+    if len(few) > FEW_STATIONS:
+        joined = capped.join(thresholds, "station", "left")
+    else:
+        known = F.lit(None).cast("double")
+        for row in few:
+            known = F.when(F.col("station") == row.station, F.lit(row.threshold)).otherwise(known)
+        joined = capped.withColumn("threshold", known)
     over = F.coalesce(F.col("rate_tph") > F.col("threshold"), F.lit(False))
     return joined.where(~over).select(*runs.columns, "threshold")

@@ -171,7 +171,7 @@ def prepare(keys: DataFrame, runs: DataFrame, defaults: DataFrame, cfg: PlanConf
     keys = reused(
         keys.select(*key_cols, *KEY_FIELDS).withColumn("client", F.when(F.length("client") > 0, F.col("client")))
     )
-    return MatchInputs(key_cols, keys, reused(runs), defaults, cfg)
+    return MatchInputs(key_cols, keys, runs, defaults, cfg)
 
 
 def _dims_on(mi: MatchInputs) -> list[tuple[str, str]]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantload.config import BUCKET_COLUMNS, PlanConfig
-from plantload.functions import format_number_eu as eu_text
+from plantload.functions import decimal_sum, format_number_eu as eu_text
 from plantload.functions import is_proto_marker, is_proto_sales_type, normalize_routing as routing_rewrite
 from plantload.functions import parse_dimensions as dims_of
 from plantload.functions import run_timestamp as run_time_of
@@ -379,10 +379,10 @@ def shift_gap_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _run(spark, data_dir)
     planned = planning.roll_plan_forward(run.t.planned_shifts, CFG).groupBy("line", "bucket").agg(
-        F.sum("shifts").alias("planned_shifts")
+        decimal_sum("shifts").alias("planned_shifts")
     )
     required = run.summary.where(F.col("bucket") >= 0).groupBy("line", "bucket").agg(
-        F.sum("shifts").alias("required_shifts")
+        decimal_sum("shifts").alias("required_shifts")
     )
     both = planned.join(required, ["line", "bucket"], "full_outer")
     p = F.coalesce(F.col("planned_shifts"), F.lit(0.0))
@@ -461,7 +461,7 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "publish_report", data_dir)
     board = run.board.select(*BOARD_COLUMNS)
     publish(run, out, board, run.cascade_with_ids)
-    published = sinks.read_partitions_latest(spark, f"{out}/board", "as_of")
+    published = spark.read.parquet(f"{out}/board")
     return published.select(
         F.col("as_of").cast("date").alias("as_of"), "export_time", "line", "is_proto", "bucket", "tonnes", "shifts"
     )
@@ -552,4 +552,4 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from plantload.streaming import refresh
 
     out = work_dir(spark, "refresh_stream", data_dir)
-    return refresh.refresh_stream(spark, data_dir, load_tables(spark, data_dir), out, CFG)
+    return refresh.refresh_stream(spark, f"{data_dir}/order_book.parquet", load_tables(spark, data_dir), out, CFG)

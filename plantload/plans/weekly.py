@@ -10,6 +10,8 @@ keeps a lost executor from recomputing the match.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ class WeeklyRun:
 
     @property
     def trimmed(self) -> DataFrame:
-        return self._get("trimmed", lambda: reused(history.trim_percentile(self.history, self.cfg)))
+        return self._get("trimmed", lambda: history.trim_percentile(self.history, self.cfg))
 
     # Matching
     @property
@@ -190,15 +192,20 @@ def published_detail(run: WeeklyRun) -> DataFrame:
     )
 
 
-def publish(run: WeeklyRun, out_dir: str, board: DataFrame, matches: DataFrame) -> dict[str, str]:
+def publish(
+    run: WeeklyRun, out_dir: str, board: DataFrame, matches: DataFrame, runs: DataFrame | None = None,
+    refreshed_at: datetime | None = None,
+) -> dict[str, str]:
     """Publishes board, detail and evidence for the run's ``as_of``.
 
-    Each table gets a new version of its ``as_of`` partition; other dates
-    keep theirs.  Rows carry the export time and the refresh date.
+    Each table gets a new version of its ``as_of`` partition, which takes the
+    place of the one before; other dates keep theirs.  Rows carry the export
+    time and the time of this refresh (now, unless the caller names one).
+    ``runs`` are the runs to show as evidence, by default the whole history.
     """
-    stamp = {"export_time": run.export_time, "refreshed_on": F.lit(run.cfg.as_of)}
+    stamp = {"export_time": run.export_time, "refreshed_at": F.lit(refreshed_at or datetime.now())}
     as_of = run.cfg.as_of.isoformat()
-    ev = evidence.match_evidence(matches, evidence.exploded_runs(matches), run.history)
+    ev = evidence.match_evidence(matches, evidence.exploded_runs(matches), run.history if runs is None else runs)
     out = {}
     for name, df in (("board", board), ("detail", published_detail(run)), ("evidence", ev)):
         out[name] = write_partition_version(df.withColumns(stamp), f"{out_dir}/{name}", "as_of", as_of)
@@ -261,5 +268,6 @@ def report_from_snapshot(
     run = WeeklyRun(spark, tables, cfg, cache=cache, processed=processed)
     board = run.board.select(*BOARD_COLUMNS)
     matches = cache if cache is not None else spark.createDataFrame([], CACHE_SCHEMA)
-    board_path = publish(run, out_dir, board, matches.join(processed.select("material").distinct(), "material"))["board"]
+    used = matches.join(processed.select("material").distinct(), "material")
+    board_path = publish(run, out_dir, board, used, runs=run.trimmed.select(*run.history.columns))["board"]
     return spark.read.parquet(board_path).select(*BOARD_COLUMNS)

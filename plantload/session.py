@@ -8,6 +8,7 @@ storage; only a local session without it gets a private folder.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -60,11 +61,22 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 # Steps written in this process: (application, plan hash) -> [(plan, digest
-# of its input file names, the written step)].  Input files are never rewritten in place
-# (new data lands in new files), so the same plan over the same files is the
-# same step, and a second report of one session reads it instead of writing
-# it again.
+# of its input files' names, sizes and times, the written step, its folder)].
+# A second report over unchanged files reads the step instead of writing it again.
 _WRITTEN: dict[tuple[str, int], list] = {}
+_KEPT: list[DataFrame] = []
+
+
+def _input_state(df: DataFrame) -> str:
+    """A digest of the folders that ``df`` reads: names, sizes and times of their files."""
+    jvm, jsc = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc
+    files = sorted(df.inputFiles())
+    seen = list(files)
+    for folder in sorted({f.rpartition("/")[0] for f in files}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(path.getFileSystem(jsc.hadoopConfiguration()).listStatus(path))
+        seen.append(re.sub(r"access_time=\d+", "", listed))
+    return hashlib.sha256("\0".join(seen).encode()).hexdigest()
 
 
 def reused(df: DataFrame) -> DataFrame:
@@ -74,21 +86,22 @@ def reused(df: DataFrame) -> DataFrame:
     area, so it is computed once, later plans start from a file scan (short
     lineage, small plans, pushdown into the scan), and a lost executor costs
     a re-read instead of a recomputation of everything before the step.
-    The same plan over the same input files is written once per session.
+    The same plan over unchanged input files is written once, until
+    :func:`release_steps` lets go of it.
     """
     if getattr(df, "_written_step", False):
         return df
     spark = df.sparkSession
-    files = hashlib.sha256("\0".join(sorted(df.inputFiles())).encode()).hexdigest()
+    files = _input_state(df)
     key = (spark.sparkContext.applicationId, df.semanticHash())
-    for source, source_files, written in _WRITTEN.get(key, []):
+    for source, source_files, written, _ in _WRITTEN.get(key, []):
         if source_files == files and df.sameSemantics(source):
             return written
     path = f"{checkpoint_root(spark)}/plantload/steps/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     out = spark.read.schema(df.schema).parquet(path)
     out._written_step = True
-    _WRITTEN.setdefault(key, []).append((df, files, out))
+    _WRITTEN.setdefault(key, []).append((df, files, out, path))
     return out
 
 
@@ -101,4 +114,20 @@ def kept(df: DataFrame) -> DataFrame:
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return df
+
+
+def release_steps(spark: SparkSession) -> None:
+    """Ends a run: deletes the steps that this process wrote and frees what it kept in memory.
+
+    Call it once the run's results are saved; results that still read the
+    steps can't be computed afterwards.
+    """
+    while _KEPT:
+        _KEPT.pop().unpersist()
+    jvm, app = spark.sparkContext._jvm, spark.sparkContext.applicationId
+    for key in [k for k in _WRITTEN if k[0] == app]:
+        for *_, folder in _WRITTEN.pop(key):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,9 +2,12 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from plantload.session import reused
+from plantload.session import release_steps, reused
+from plantload.sources.sinks import write_partition_version
 
 
 def test_same_plan_same_files_is_written_once(spark, scratch):
@@ -35,3 +38,29 @@ def test_local_rows_compare_by_value(spark):
     b = reused(spark.createDataFrame([(2, "y")], "k int, v string"))
     assert [tuple(r) for r in b.collect()] == [(2, "y")]
     assert [tuple(r) for r in a.collect()] == [(1, "x")]
+
+
+def test_a_rewritten_file_gives_new_rows(spark, scratch):
+    path = os.path.join(scratch, "w.parquet")
+    pq.write_table(pa.table({"id": [1, 2, 3]}), path)
+    assert reused(spark.read.parquet(path)).count() == 3
+    pq.write_table(pa.table({"id": [1, 2, 3, 4, 5]}), path)
+    assert reused(spark.read.parquet(path)).count() == 5
+
+
+def test_released_steps_are_gone(spark, scratch):
+    spark.range(4).write.parquet(os.path.join(scratch, "r"))
+    step = reused(spark.read.parquet(os.path.join(scratch, "r")))
+    folder = os.path.dirname(step.inputFiles()[0].removeprefix("file://"))
+    assert os.path.isdir(folder)
+    release_steps(spark)
+    assert not os.path.exists(folder)
+
+
+def test_a_new_version_takes_the_place_of_the_old(spark, scratch):
+    table = os.path.join(scratch, "board")
+    write_partition_version(spark.range(3), table, "as_of", "2026-03-17")
+    for n in (4, 2):
+        write_partition_version(spark.range(n), table, "as_of", "2026-03-18")
+    counts = {str(r.as_of): r["count"] for r in spark.read.parquet(table).groupBy("as_of").count().collect()}
+    assert counts == {"2026-03-17": 3, "2026-03-18": 2}

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from plantload.config import PlanConfig
 from plantload.operators import cleaning, history, rating
 from plantload.plans.weekly import BOARD_COLUMNS, WeeklyRun
 from plantload.sources import load_tables, scan_history
+from plantload.sources.sinks import committed_versions
 from plantload.streaming.refresh import refresh_stream
 
 CFG = PlanConfig()
@@ -63,3 +65,25 @@ def test_stream_matches_sequential_exports_and_resumes(spark, data_root, scratch
     assert rows(got) == rows(want)
     assert rows(again) == rows(got)
     assert got.select(*key).distinct().count() == got.count()
+
+
+def rows_of(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_a_folder_gives_the_same_board_as_a_file(spark, data_root, scratch):
+    tables = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    folder = os.path.join(scratch, "order_book.parquet")
+    tables.order_book.repartition(3).write.parquet(folder)
+    whole = os.path.join(data_root, "sf0.001", "order_book.parquet")
+    one = refresh_stream(spark, whole, tables, os.path.join(scratch, "one"), CFG)
+    many = refresh_stream(spark, folder, tables, os.path.join(scratch, "many"), CFG)
+    assert rows_of(one) == rows_of(many) and one.count() > 0
+    exports = tables.order_book.select("snapshot_at").distinct().count()
+    assert len(committed_versions(spark, os.path.join(scratch, "one", "board"))) == exports
+
+
+def test_no_export_is_an_error(spark, data_root, scratch):
+    os.makedirs(os.path.join(scratch, "none"))
+    with pytest.raises(FileNotFoundError):
+        refresh_stream(spark, os.path.join(scratch, "none"), load_tables(spark, os.path.join(data_root, "sf0.001")), os.path.join(scratch, "out"), CFG)
