@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantload.sources.plan_grid import scan_plan_grid
 from plantload.sources.workbooks import scan_workbooks, serial_date, sheet_rows
-from tests.workbook_files import workbook_bytes
+from plantload.sources.workbook_writer import workbook_bytes
 
 
 def _write(folder, name, data):
