@@ -85,10 +85,12 @@ def mix(docs: DataFrame, schedules=SCHEDULES, epochs: float = 1.5, most: int = 2
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents in the order in which a training run reads them, with all their columns.
 
-    Each is there as often as :func:`mix` begins it, so some repeat and some are left out.
+    Each is there as often as :func:`mix` begins it, so some repeat and some are left out. Rows
+    that share an id, or have none, are read one after another, as often as the first of them.
     """
-    mixed = mix(docs, **options)
+    begun = F.min(F.struct("before", "passes", "source_size", "target", "early", "late")).alias("first")
+    mixed = mix(docs, **options).where("passes > 0").groupBy("doc_id").agg(begun).select(F.col("doc_id").alias("_id"), "first.*")
     share = (F.col("pass") * F.col("source_size") + F.col("before")) / F.greatest("target", F.lit(1.0))
-    turns = mixed.where("passes > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("pass"))
-    turns = turns.select("doc_id", position(share.cast("double"), F.col("early"), F.col("late")).alias("_position"))
-    return docs.join(turns, "doc_id").orderBy("_position", "doc_id").select(docs.columns)
+    turns = mixed.select("*", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("pass"))
+    turns = turns.select("_id", position(share.cast("double"), F.col("early"), F.col("late")).alias("_position"))
+    return docs.join(turns, docs.doc_id.eqNullSafe(turns["_id"])).orderBy("_position", "doc_id").select(docs.columns)

@@ -91,7 +91,7 @@ def deduplicate(spark: SparkSession, path: str, state_dir: str | None = None, di
         .where("least <> greatest").select("digest")
     )
     rows = docs.select("doc_id", "digest").join(state, "digest")
-    columns = ["doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest", "kept_file", "kept_row"]
+    columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest", "kept_file", "kept_row"]
     found = rows.select(*columns)
     if clashes.isEmpty():
         return found

@@ -229,6 +229,10 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies, with all their columns: the least id of each group stays."""
+    """The documents without near copies, with all their columns: the least id of each group stays.
+
+    Rows without an id can't be told apart, so all of them stay.
+    """
     kept = clusters(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = docs.where("doc_id is null")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(unnamed)

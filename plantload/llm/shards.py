@@ -67,7 +67,8 @@ def assign(docs: DataFrame, shards: int = 40, rounds: int = 5) -> DataFrame:
     and only a text with more copies than a shard has room for fills several. Returns
     ``doc_id, size, text_crc32, shard, slot``: size is the text's UTF-8 bytes plus 16, slot
     counts from 0 without gaps. Null texts count as no bytes; repeated rows are rows of their
-    own; other columns are ignored; an empty table gives no rows.
+    own; rows without an id are laid out last; other columns are ignored; an empty table gives
+    no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = written(
@@ -78,7 +79,7 @@ def assign(docs: DataFrame, shards: int = 40, rounds: int = 5) -> DataFrame:
         "sizes",
     )
     labels = propagate(sized, equal_text_links(sized), shards, rounds)
-    laid = sized.join(labels.withColumnRenamed("shard", "label"), "doc_id").withColumn("one", F.lit(1))
+    laid = sized.join(labels.withColumnRenamed("shard", "label"), "doc_id", "left").withColumn("one", F.lit(1))
     placed = running_total(laid, ["label", "text_key", "doc_id"], {"place": "one"})
     return cut_evenly(placed, sized.count(), shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
@@ -97,9 +98,10 @@ def cut_evenly(placed: DataFrame, total: int, shards: int) -> DataFrame:
 def with_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """The documents with all their columns and their ``shard`` and ``slot``.
 
-    Rows that repeat a ``doc_id`` are told apart by a running number.
+    Rows that repeat a ``doc_id``, or have none, are told apart by a running number.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")).alias("_copy")
-    placed = assign(docs, shards).select("doc_id", "shard", "slot", copy)
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    placed = assign(docs, shards).select(F.col("doc_id").alias("_id"), "shard", "slot", number.alias("_number"))
     rest = [c for c in docs.columns if c not in ("shard", "slot")]
-    return docs.select(*rest, copy).join(placed, ["doc_id", "_copy"]).select(*rest, "shard", "slot")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_number"))
+    return docs.select(*rest, number.alias("_copy")).join(placed, same).select(*rest, "shard", "slot")

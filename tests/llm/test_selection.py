@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plantload.llm import curriculum, leakage, quality, secret_scan, shards, toxicity
+from plantload.llm import curriculum, jaccard_join, leakage, quality, secret_scan, shards, toxicity
 from plantload.llm.labelled import held_out
 
 WORDS = "the river runs past old mills and quiet towns where boats lie still until spring".split()
@@ -79,6 +79,17 @@ def test_mix_meets_targets(spark):
     assert curriculum.training_order(docs).count() == sum(r.passes for r in got)
 
 
+def test_rows_without_or_with_repeated_ids_stay(spark):
+    rows = [(None, "no id", "a"), (None, None, None), (1, "one two", "a"), (1, "one two", "a"), (2, "x y z", "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for got in (shards.with_shards(docs, 2), leakage.without_leaks(docs, docs.limit(0).withColumnRenamed("doc_id", "item_id"))):
+        assert sorted(map(repr, ((r.doc_id, r.text, r.source) for r in got.collect()))) == sorted(map(repr, rows))
+    kept = jaccard_join.one_of_each(docs)
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [*rows[:3], rows[4]]))
+    turns = [tuple(r) for r in curriculum.training_order(docs, epochs=2.0).collect()]
+    assert turns.count(rows[0]) == turns.count(rows[4]) == 2 and turns.count(rows[2]) == 4
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i // 2}" if i < 100 else f"own {i}") for i in range(403)] + [(500, None), (501, ""), (501, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("shard", F.lit("x"))
