@@ -57,8 +57,8 @@ def _text(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
-def detail_labels(detail: DataFrame, cfg: PlanConfig) -> DataFrame:
-    """A label per detail row and a title per detail group."""
+def with_labels(detail: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Detail rows with a ``label`` of their own and the ``title`` of their group."""
     label = F.concat(
         _text("material"), F.lit(":"), _text("sold_to"), F.lit(" - "),
         _text("length"), F.lit("x"), _text("width"), F.lit("x"), _text("thickness"),
@@ -68,7 +68,12 @@ def detail_labels(detail: DataFrame, cfg: PlanConfig) -> DataFrame:
     when = F.when(F.col("bucket") == -1, F.lit("Backlog")).otherwise(week_label(week))
     kind = F.when(F.col("is_proto"), F.lit("proto")).otherwise(F.lit("serie"))
     title = F.concat(F.lit("Details for : "), _text("line"), F.lit(" "), kind, F.lit(" - "), when)
-    return detail.select("row_id", "bucket", label.alias("label"), title.alias("title"))
+    return detail.withColumns({"label": label, "title": title})
+
+
+def detail_labels(detail: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """A label per detail row and a title per detail group."""
+    return with_labels(detail, cfg).select("row_id", "bucket", "label", "title")
 
 
 GROUP = ["line", "is_proto", "bucket"]

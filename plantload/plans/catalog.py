@@ -417,12 +417,9 @@ def rate_cache_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved cache plus the fresh matches of articles it lacks, written as a new version."""
-    run = _run(spark, data_dir)
-    cache = _cache(spark, data_dir)
-    fresh = rating.match_cascade(run.demand.join(cache.select("material"), "material", "left_anti"), run.trimmed, CFG)
-    merged = rating.rate_cache_merge(cache, fresh)
-    path = sinks.write_version(merged, f"{work_dir(spark, 'rate_cache_merge', data_dir)}/rate_cache")
-    return spark.read.schema(CACHE_SCHEMA).parquet(path).select("material", "level", "rate_tph", "run_ids", "note")
+    run = _run(spark, data_dir, cache=_cache(spark, data_dir))
+    saved = weekly.save_cache(run, work_dir(spark, "rate_cache_merge", data_dir))
+    return saved.select("material", "level", "rate_tph", "run_ids", "note")
 
 
 def rate_cache_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,13 +442,8 @@ def weekly_report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     """Saves the processed rows and cache, then rebuilds the board from them alone."""
     out = work_dir(spark, "weekly_report_from_snapshot", data_dir)
     tables = load_tables(spark, data_dir)
-    cache_in = import_lines(tables.rate_cache_lines)
-    run = WeeklyRun(spark, tables, CFG, cache=cache_in)
-    fresh = run.demand.join(cache_in.select("material"), "material", "left_anti")
-    merged = rating.rate_cache_merge(cache_in, rating.match_cascade(fresh, run.trimmed, CFG))
-    cache_path = sinks.write_version(weekly.cache_rows(merged), f"{out}/rate_cache")
-    cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
-    save_processed(WeeklyRun(spark, tables, CFG, cache=cache), out)
+    cache = weekly.save_cache(WeeklyRun(spark, tables, CFG, cache=import_lines(tables.rate_cache_lines)), out)
+    save_processed(WeeklyRun(spark, tables, CFG, matches=cache), out)
     return report_from_snapshot(spark, tables, out, CFG)
 
 
@@ -517,23 +509,12 @@ def work_order_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_work_order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: rates and hours of every open work order, one saved cache per line."""
-    matched = _daily(spark, data_dir)
+    orders, runs = _orders(spark, data_dir), history_scan(raw.read_table(spark, data_dir, "run_history"))
+    matches = work_orders.match_articles(orders, runs, CFG).select("line", "material", "level", "rate_tph", "run_ids", "note")
     out = work_dir(spark, "daily_work_order_rates", data_dir)
-    path = sinks.write_version(work_orders.daily_cache(matched), f"{out}/rate_cache", partition_by=["line"])
-    saved = spark.read.parquet(path)
-    rates = saved.select("line", "material", "level", "rate_tph")
-    per_order = work_orders.validate_match_keys(_orders(spark, data_dir)).select("row_id", "material", "key_ok").join(
-        _orders(spark, data_dir).select("row_id", "line", "order_no", "weight_t"), "row_id"
-    )
-    joined = per_order.join(rates, ["line", "material"], "left")
-    ok = F.col("key_ok")
-    out_df = joined.select(
-        "row_id", "line", "order_no", "material",
-        F.when(ok, F.coalesce(F.col("level"), F.lit(-1))).otherwise(F.lit(-1)).cast("int").alias("level"),
-        F.when(ok, F.col("rate_tph")).alias("rate_tph"),
-        "weight_t",
-    )
-    return work_orders.work_order_hours(out_df).select("row_id", "line", "order_no", "material", "level", "rate_tph", "hours")
+    saved = spark.read.schema(matches.schema).parquet(sinks.write_version(matches, f"{out}/rate_cache", partition_by=["line"]))
+    rated = work_orders.rated_orders(orders, saved.drop("run_ids"))
+    return work_orders.work_order_hours(rated).select("row_id", "line", "order_no", "material", "level", "rate_tph", "hours")
 
 
 def work_orders_finished_today(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ class WeeklyRun:
     """Steps of one weekly run.  Nothing runs until a report is collected.
 
     ``cache``: saved match results (``CACHE_SCHEMA``); cached articles keep
-    them and only the others are matched.  ``processed``: a saved processed
+    them and only the others are matched.  ``matches``: saved results of all
+    articles; nothing is matched then.  ``processed``: a saved processed
     table; when given, demand is not matched again.
     """
 
@@ -55,12 +56,14 @@ class WeeklyRun:
         cfg: PlanConfig | None = None,
         cache: DataFrame | None = None,
         processed: DataFrame | None = None,
+        matches: DataFrame | None = None,
     ):
         self.spark = spark
         self.t = tables
         self.cfg = cfg or PlanConfig()
         self.cache = cache
         self._saved_processed = processed
+        self._saved_matches = matches
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -112,6 +115,8 @@ class WeeklyRun:
     @property
     def matches(self) -> DataFrame:
         """The match used for rating: cached where available, else fresh."""
+        if self._saved_matches is not None:
+            return self._saved_matches
         if self.cache is None:
             return self.cascade
         return self._get(
@@ -185,8 +190,7 @@ BOARD_COLUMNS = ("line", "is_proto", "bucket", "week_start", "tonnes", "shifts")
 
 def published_detail(run: WeeklyRun) -> DataFrame:
     """Detail rows with their produced share, planner switch and labels."""
-    labels = evidence.detail_labels(run.netted, run.cfg)
-    return run.netted.join(labels, ["row_id", "bucket"]).select(
+    return evidence.with_labels(run.netted, run.cfg).select(
         "row_id", "bucket", "material", "line", "is_proto", "tonnes", "shifts", "share", "pct", "active",
         "label", "title",
     )
@@ -212,8 +216,12 @@ def publish(
     return out
 
 
-def cache_rows(df: DataFrame) -> DataFrame:
-    return df.select("material", "level", "rate_tph", "run_ids", "note")
+def save_cache(run: WeeklyRun, out_dir: str) -> DataFrame:
+    """Matches the articles that the run's cache lacks; saves old and new results as the cache."""
+    missing = run.demand.join(run.cache.select("material"), "material", "left_anti")
+    merged = rating.rate_cache_merge(run.cache, rating.match_cascade(missing, run.trimmed, run.cfg))
+    path = write_version(merged, f"{out_dir}/rate_cache")
+    return run.spark.read.schema(CACHE_SCHEMA).parquet(path)
 
 
 def weekly_load_refresh(spark: SparkSession, tables: Tables, out_dir: str, cfg: PlanConfig | None = None) -> DataFrame:
@@ -227,15 +235,8 @@ def weekly_load_refresh(spark: SparkSession, tables: Tables, out_dir: str, cfg:
        evidence, and write coverage and the monthly forecast.
     """
     cfg = cfg or PlanConfig()
-    cache_in = rate_cache_import(tables.rate_cache_lines)
-    run = WeeklyRun(spark, tables, cfg, cache=cache_in)
-    fresh = run.demand.join(cache_in.select("material"), "material", "left_anti")
-    fresh_matches = rating.match_cascade(fresh, run.trimmed, cfg, run_ids=True)
-    merged = rating.rate_cache_merge(cache_in, fresh_matches)
-    cache_path = write_version(cache_rows(merged), f"{out_dir}/rate_cache")
-    cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
-    rated = WeeklyRun(spark, tables, cfg, cache=cache)
-    snap_path = write_version(rated.processed, f"{out_dir}/processed")
+    cache = save_cache(WeeklyRun(spark, tables, cfg, cache=rate_cache_import(tables.rate_cache_lines)), out_dir)
+    snap_path = save_processed(WeeklyRun(spark, tables, cfg, matches=cache), out_dir)
     processed = spark.read.schema(PROCESSED_SCHEMA).parquet(snap_path)
     final = WeeklyRun(spark, tables, cfg, cache=cache, processed=processed)
     board = final.board.select(*BOARD_COLUMNS)
