@@ -56,6 +56,23 @@ def roll_plan_forward(planned: DataFrame, cfg: PlanConfig) -> DataFrame:
     return planned.select("line", "week_start", b.alias("bucket"), "shifts").where(F.col("bucket").isNotNull())
 
 
+def shift_gap(planned: DataFrame, summary: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Planned shifts against the gross shifts that demand requires, per line and week.
+
+    ``gap`` is planned minus required; ``status`` says whether the line is
+    ahead, behind or on plan.  Lines with plans but no demand, and demand
+    without plans, both appear; the backlog has no week and is left out.
+    """
+    have = roll_plan_forward(planned, cfg).groupBy("line", "bucket").agg(decimal_sum(F.col("shifts")).alias("have"))
+    need = summary.where(F.col("bucket") >= 0).groupBy("line", "bucket").agg(decimal_sum(F.col("shifts")).alias("need"))
+    p, r = F.coalesce("have", F.lit(0.0)), F.coalesce("need", F.lit(0.0))
+    status = F.when(p - r > 1e-9, "ahead").when(p - r < -1e-9, "behind").otherwise("on plan")
+    return have.join(need, ["line", "bucket"], "full_outer").select(
+        "line", "bucket", bucket_start(F.col("bucket"), cfg).alias("week_start"),
+        p.alias("planned_shifts"), r.alias("required_shifts"), (p - r).alias("gap"), status.alias("status"),
+    )
+
+
 def extra_load(extra: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Planner's extra tonnes and shifts per line, flag and week (never backlog)."""
     rows = extra.withColumn("bucket", week_bucket(F.col("week_start"), cfg)).where(F.col("bucket").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantload.config import BUCKET_COLUMNS, PlanConfig
-from plantload.functions import decimal_sum, format_number_eu as eu_text
+from plantload.functions import format_number_eu as eu_text
 from plantload.functions import is_proto_marker, is_proto_sales_type, normalize_routing as routing_rewrite
 from plantload.functions import parse_dimensions as dims_of
 from plantload.functions import run_timestamp as run_time_of
@@ -371,28 +371,9 @@ def stock_coverage_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_gap_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned shifts against required gross shifts per line and week.
-
-    ``gap`` is planned minus required; ``status`` says whether the line is
-    ahead, behind or on plan.  Lines with plans but no demand, and demand
-    without plans, both appear.
-    """
+    """Planned shifts against required gross shifts per line and week."""
     run = _run(spark, data_dir)
-    planned = planning.roll_plan_forward(run.t.planned_shifts, CFG).groupBy("line", "bucket").agg(
-        decimal_sum("shifts").alias("planned_shifts")
-    )
-    required = run.summary.where(F.col("bucket") >= 0).groupBy("line", "bucket").agg(
-        decimal_sum("shifts").alias("required_shifts")
-    )
-    both = planned.join(required, ["line", "bucket"], "full_outer")
-    p = F.coalesce(F.col("planned_shifts"), F.lit(0.0))
-    r = F.coalesce(F.col("required_shifts"), F.lit(0.0))
-    gap = p - r
-    status = F.when(gap > 1e-9, "ahead").when(gap < -1e-9, "behind").otherwise("on plan")
-    return both.select(
-        "line", "bucket", planning.bucket_start(F.col("bucket"), CFG).alias("week_start"),
-        p.alias("planned_shifts"), r.alias("required_shifts"), gap.alias("gap"), status.alias("status"),
-    )
+    return planning.shift_gap(run.t.planned_shifts, run.summary, CFG)
 
 
 # Cache
