@@ -13,17 +13,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantload.llm.components import components
 from plantload.llm.tables import written
-from plantload.llm.words import mixed, shingle_sets
+from plantload.llm.words import UP, mixed, shingle_sets
 
 #: Texts that may share a token before it counts as frequent.
 RARE = 8
-#: Texts with which each text of a larger group is compared at first.
-CENTRES = 8
+#: Bands of least tokens by which texts of larger groups first find partners, and tokens in each.
+BANDS, DEPTH = 16, 3
 #: Size of the map of frequent tokens, as a power of two of bits. Tokens that fall on the same
 #: bit are frequent together, which costs time but no links.
 MAP_BITS = 26
@@ -134,9 +134,10 @@ def plausible(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def token_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The packed token set and its sketch, for one document per node of ``nodes`` (``node, doc_id``).
+    """The packed token set, its sketch and its bands, for one document per node of ``nodes`` (``node, doc_id``).
 
-    Two sketches can't differ in more bits than the sets do in tokens.
+    Two sketches can't differ in more bits than the sets do in tokens. A band is a hash of the
+    least tokens of some parts that all tokens are dealt to, so similar sets often agree in one.
     """
 
     def read(batches):
@@ -145,13 +146,37 @@ def token_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             width = 64 * len(SKETCH)
             odd = [np.bincount((t % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint8) & 1 for t in found]
             bits = np.packbits(np.array(odd, np.uint8).reshape(-1, width), axis=1).view(np.int64)
-            held = {"node": batch.column("node"), "tokens": pa.array([t.tobytes() for t in found], pa.binary())}
+            least = np.full((len(found), BANDS * DEPTH), 2**64 - 1, np.uint64)
+            for row, t in zip(least, found):
+                np.minimum.at(row, (t % np.uint64(BANDS * DEPTH)).astype(np.int64), t)
+            bands = mixed((least.reshape(-1, BANDS, DEPTH) * UP[1 : DEPTH + 1]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            held = {
+                "node": batch.column("node"), "tokens": pa.array([t.tobytes() for t in found], pa.binary()),
+                "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+            }
             yield pa.record_batch(held | {name: pa.array(bits[:, i].copy()) for i, name in enumerate(SKETCH)})
 
-    schema = "node bigint, tokens binary, " + ", ".join(f"{name} bigint" for name in SKETCH)
+    schema = "node bigint, tokens binary, bands array<bigint>, " + ", ".join(f"{name} bigint" for name in SKETCH)
     return docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInArrow(read, schema)
 
 
+def close(x: str, y: str, percent: int) -> Column:
+    """Whether two sets of joined rows may be similar, by their sketches and sizes."""
+    differ = sum((F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in SKETCH), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
+def banded(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b``: each set with two of those that agree with it in a band, for each band."""
+    rows = sets.withColumn("size", F.length("tokens") / 8).drop("tokens")
+    dealt = rows.select("node", F.explode("bands").alias("band"))
+    drawn = dealt.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
+    met = dealt.join(drawn, "band").select("node", F.explode(F.array("a", "b")).alias("with")).where("node <> with").distinct()
+    rows = rows.drop("bands")
+    found = met.join(rows.alias("x"), "node").join(rows.alias("y"), F.col("with") == F.col("y.node")).where(close("x", "y", percent))
+    return found.select(F.least("x.node", "with").alias("a"), F.greatest("x.node", "with").alias("b"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole token sets reach the similarity."""
 
@@ -179,32 +204,26 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     rows are copies. Other columns are ignored; an empty table gives no rows.
 
     No entry of the index gives all its pairs: up to ``RARE`` texts are compared with each
-    other, of more each with a few that are drawn; only texts that end up in different components though
-    they share an entry are then compared one by one, where sketches of their sets leave it open.
+    other, of more each with those that agree with it in a band; only texts that end up in different
+    components though they share an entry are then compared one by one, where sketches of their
+    sets leave it open.
     """
     docs = docs.select("doc_id", "text")
     indexed = written(index(docs, words, percent), "index")
     named = indexed.where("entry is null").select("doc_id", "size", "node")
-    same = Window.partitionBy("entry")
-    held = F.struct(F.xxhash64("node", "entry"), "node", "size", "rank")  # drawn anew for each entry
-    shared = indexed.where("entry is not null").select(
-        "entry", "node", "size", "rank", F.min(held).over(same).alias("first"), F.min("node").over(same).alias("least"), F.max("node").over(same).alias("last"), F.count("*").over(same).alias("n")
-    )
-    shared = written(shared.where("least <> last").drop("least", "last").distinct(), "shared")
+    entries = indexed.where("entry is not null").select("entry", "node", "size", "rank")
+    held = entries.groupBy("entry").agg(F.min("node").alias("least"), F.max("node").alias("last"), F.count("*").alias("n")).where("least <> last")
+    shared = written(entries.join(held.select("entry", "n"), "entry").distinct(), "shared")
     few, many = shared.where(F.col("n") <= RARE), shared.where(F.col("n") > RARE)
     sides = [few.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "rank")]) for s in "ab"]
     near = plausible(sides[0].join(sides[1], "entry").where("node_a < node_b").withColumnsRenamed({"node_a": "a", "node_b": "b"}), percent)
-    stars = many.where(F.col("node") != F.col("first.node")).select(
-        "entry", F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.size").alias("size_a"), F.col("size").alias("size_b"),
-        F.col("first.rank").alias("rank_a"), F.col("rank").alias("rank_b"),
-    )
-    place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), F.xxhash64("a", "b")))
-    best = plausible(stars, percent).withColumn("place", place).where(F.col("place") <= CENTRES)
-    pairs = written(near.select("a", "b").unionByName(best.select("a", "b")).distinct(), "pairs")
+    near = written(near.select("a", "b"), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(many.select("node")).distinct()
+    large = many.select("node").distinct()
+    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).union(large).distinct()
     nodes = named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
     sets = written(token_sets(docs, nodes, words), "sets")
+    pairs = near.unionByName(banded(sets.join(large, "node", "left_semi"), percent)).distinct()
     links = written(similar(pairs, sets, percent), "links")
     grouped = components(links)
 
@@ -212,11 +231,13 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     many = written(many, "many")
     sizes = many.groupBy("entry", "component").count()
     main = sizes.groupBy("entry").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = many.join(main, "entry").join(sets.drop("tokens"), "node")
+    unsettled = many.join(main, "entry")
+    lowest = unsettled.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("entry")), 1, 8).alias("lowest"))
+    marked = unsettled.join(lowest, "node").join(sets.drop("tokens", "bands"), "node")
+    # texts that share many entries meet at the lowest ones only
+    met = F.coalesce(F.array_min(F.array_intersect("x.lowest", "y.lowest")), F.col("x.entry")) < F.col("x.entry")
     x, y = marked.where("component <> main").alias("x"), marked.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in SKETCH), F.lit(0))
-    close = (100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
-    rest = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component")) & close)
+    rest = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component")) & close("x", "y", percent) & ~met)
     rest = written(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
         grouped = components(links.unionByName(similar(rest, sets, percent)))
