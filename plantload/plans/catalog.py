@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from plantload.functions import parse_dimensions as dims_of
 from plantload.functions import run_timestamp as run_time_of
 from plantload.operators import (
     cleaning,
+    comparisons,
     conversion,
     coverage,
     evidence,
@@ -43,6 +46,8 @@ from plantload.sources.cache_text import (
 )
 
 CFG = PlanConfig()
+#: Runs from this day on are what match rates are tested against.
+BACKTEST_SINCE = date(2026, 1, 1)
 
 
 def _run(spark: SparkSession, data_dir: str, **kw) -> WeeklyRun:
@@ -376,6 +381,32 @@ def shift_gap_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.shift_gap(run.t.planned_shifts, run.summary, CFG)
 
 
+# Comparisons
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, dropped and changed tonnes per line and week since the previous export."""
+    return comparisons.export_changes(raw.read_table(spark, data_dir, "order_book"), CFG)
+
+
+def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts still open per line at the end of each week."""
+    run = _run(spark, data_dir)
+    return comparisons.backlog_catch_up(run.board, run.summary, run.t.planned_shifts, CFG)
+
+
+def unknown_routing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand that no line lists, with the line that mostly made its article."""
+    run = _run(spark, data_dir)
+    return comparisons.unknown_routings(run.demand, run.history, CFG)
+
+
+def match_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each match level's rate against the rates measured since."""
+    run = _run(spark, data_dir)
+    return comparisons.match_backtest(run.demand, run.history, BACKTEST_SINCE, CFG)
+
+
 # Cache
 
 
