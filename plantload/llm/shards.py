@@ -17,54 +17,55 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return docs.join(hubs, "text_key").where("doc_id <> dst").select(F.col("doc_id").alias("src"), "dst").distinct()
 
 
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 5, slack: float = 0.05) -> DataFrame:
-    """Moves linked documents towards their neighbours' shards: ``doc_id, shard``.
-
-    Everyone starts in a shard drawn from the id. In each round half of the documents, drawn
-    anew, ask for the shard where most of their neighbours are. A shard lets in as many as its
-    free room (``slack`` above an even share) and those that leave it allow; which ones is
-    drawn from the ids.
+def propagate(nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.05) -> DataFrame:
+    """Moves linked documents to the shards of those they follow: ``doc_id, shard``.
+
+    Everyone starts in a shard drawn from the id. ``src`` of a link follows ``dst``; links must
+    not lead in a circle, so what nobody leads holds still and the others come to rest. A
+    document asks for the shard where most of those it follows are. A shard lets in as many as
+    its free room (``slack`` above an even share) allows; which ones is drawn from the ids.
+    This goes on until no shard that documents ask for has room.
     """
     start = nodes.select("doc_id").distinct().withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     total = start.count()
-    both = written(
-        links.select("src", "dst").union(links.select("dst", "src")).distinct().groupBy("src", "dst").count().drop("count"),
-        "links",
-    )
-    linked = both.select(F.col("src").alias("doc_id")).distinct()
+    links = written(links.select("src", "dst").distinct(), "links")
+    linked = links.select(F.col("src").alias("doc_id")).union(links.select("dst")).distinct()
     free = start.join(linked, "doc_id", "left_anti")
     now = written(start.join(linked, "doc_id"), "shards")
-    unlinked = free.groupBy("shard").agg(F.count("*").alias("fixed"))
-    room = written(unlinked, "room")
-    limit = total / shards * (1 + slack)
-    for turn in range(rounds):
-        near = both.join(now.withColumnRenamed("doc_id", "dst"), "dst").groupBy("src", "shard").count()
-        wish = near.groupBy("src").agg(F.max(F.struct("count", F.xxhash64("shard", F.lit(turn)).alias("tie"), "shard")).alias("best"))
+    room = written(free.groupBy("shard").agg(F.count("*").alias("fixed")), "room")
+    limit, turn = total / shards * (1 + slack), 0
+    while True:
+        near = links.join(now.withColumnRenamed("doc_id", "dst"), "dst").groupBy("src", "shard").count()
+        wish = near.groupBy("src").agg(F.max(F.struct("count", "shard")).alias("best"))
         asked = now.join(wish.select(F.col("src").alias("doc_id"), F.col("best.shard").alias("wish")), "doc_id", "left")
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moving = (F.col("wish") != F.col("shard")) & (F.pmod(F.xxhash64("doc_id", F.lit(turn + 1000)), F.lit(2)) == 0)
-        asked = written(asked.select("doc_id", "shard", "wish", draw.alias("draw"), F.coalesce(moving, F.lit(False)).alias("moving")), "wishes")
-        held = asked.groupBy("shard").agg(F.count("*").alias("held"), F.sum(F.col("moving").cast("int")).alias("leaving"))
+        moving = F.coalesce(F.col("wish") != F.col("shard"), F.lit(False))
+        asked = written(asked.select("doc_id", "shard", "wish", draw.alias("draw"), moving.alias("moving")), "wishes")
+        held = asked.groupBy("shard").agg(F.count("*").alias("held"))
         wanted = asked.where("moving").groupBy(F.col("wish").alias("shard")).agg(F.count("*").alias("asking"))
-        spare = F.lit(limit) - F.coalesce("fixed", F.lit(0)) - F.coalesce("held", F.lit(0)) + F.coalesce("leaving", F.lit(0))
-        quota = wanted.join(held, "shard", "left").join(room, "shard", "left").select(
-            F.col("shard").alias("wish"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), spare / F.col("asking"))).alias("share")
+        spare = F.lit(limit) - F.coalesce("fixed", F.lit(0)) - F.coalesce("held", F.lit(0))
+        quota = wanted.join(held, "shard", "left").join(room, "shard", "left").where(spare >= 1).select(
+            F.col("shard").alias("wish"), (spare / F.col("asking")).alias("share")
         )  # a row per shard at most
+        quota = written(quota, "quota")
+        if quota.isEmpty():
+            return now.unionByName(free)
         moved = F.col("moving") & (F.col("draw") < F.col("share"))
         now = written(
             asked.join(F.broadcast(quota), "wish", "left")
             .select("doc_id", F.when(moved, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
             "shards",
         )
-    return now.unionByName(free)
+        turn += 1
 
 
-def assign(docs: DataFrame, shards: int = 40, rounds: int = 5) -> DataFrame:
+def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Puts documents into shards whose row counts differ by one at most.
 
-    Label propagation draws equal texts together; the labelled documents are then laid out by
-    (label, text) and cut into even runs, so that a cut parts one text per boundary at most
-    and only a text with more copies than a shard has room for fills several. Returns
+    Label propagation draws equal texts together, and copies that found no room join the label
+    where most of their text is. The documents are then laid out by (label, text) and cut into
+    even runs, so that a cut parts one text per boundary at most and only a text with more
+    copies than a shard has room for fills several. Returns
     ``doc_id, size, text_crc32, shard, slot``: size is the text's UTF-8 bytes plus 16, slot
     counts from 0 without gaps. Null texts count as no bytes; repeated rows are rows of their
     own; rows without an id are laid out last; other columns are ignored; an empty table gives
@@ -78,8 +79,13 @@ def assign(docs: DataFrame, shards: int = 40, rounds: int = 5) -> DataFrame:
         ),
         "sizes",
     )
-    labels = propagate(sized, equal_text_links(sized), shards, rounds)
-    laid = sized.join(labels.withColumnRenamed("shard", "label"), "doc_id", "left").withColumn("one", F.lit(1))
+    labels = propagate(sized, equal_text_links(sized), shards).withColumnRenamed("shard", "label")
+    laid = written(sized.join(labels, "doc_id", "left"), "labels")
+    most = laid.where("doc_id is not null").groupBy("text_key", "label").count().groupBy("text_key").agg(
+        F.max_by("label", F.struct("count", "label")).alias("label"), F.count("*").alias("labels")
+    )
+    parted = most.where("labels > 1").select("text_key", F.col("label").alias("most"))
+    laid = laid.join(parted, "text_key", "left").withColumns({"label": F.when(F.col("doc_id").isNotNull(), F.coalesce("most", "label")), "one": F.lit(1)})
     placed = running_total(laid, ["label", "text_key", "doc_id"], {"place": "one"})
     return cut_evenly(placed, sized.count(), shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 

@@ -102,3 +102,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     at = {r.doc_id: r.shard for r in got}
     assert sum(at[i] == at[i + 1] for i in range(0, 100, 2)) >= 40
     assert shards.assign(docs.limit(0), 7).count() == 0
+
+
+def test_only_boundaries_part_equal_texts(spark):
+    sizes = [2] * 100 + [20] * 20 + [90] * 4
+    texts = [f"text {k}" for k, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    shards_of = {}
+    for r in shards.assign(docs, 8).collect():
+        shards_of.setdefault(texts[r.doc_id], set()).add(r.shard)
+    parted = [s for s in shards_of.values() if len(s) > 1]
+    assert len(parted) <= 7 and all(max(s) - min(s) == 1 for s in parted)
