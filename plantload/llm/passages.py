@@ -1,9 +1,9 @@
-"""Finding passages that documents repeat, by MinHash banding over sliding paragraphs.
+"""Finding passages that documents repeat, by MinHash over sliding stretches of paragraphs.
 
-A paragraph is any ``PARAGRAPH`` words in a row. Its MinHash is the least hash of its word
-5-grams; as the paragraph slides on, that least 5-gram mostly stays the same, so a text has
-few distinct ones. Each band has hashes of its own, and paragraphs whose least 5-gram agrees
-in any band are compared word by word.
+A paragraph is any ``PARAGRAPH`` words in a row; two are similar by the sets of their word
+5-grams. Similar ones differ in one place at most, so they share half a paragraph word by word.
+The least hash of the phrases in every half paragraph is therefore equal for both, and mostly
+stays the same as the half slides on, so that a text has few distinct ones.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ from plantload.llm.tables import written
 from plantload.llm.words import hashed_words, mixed, shingles
 
 PARAGRAPH, GRAM = 50, 5
-#: Two paragraphs of similarity 0.8 agree in one of two bands in 96 of 100 cases, equal ones always.
-BANDS = 2
-#: Equal words beside a shared 5-gram, on one side, that make a pair worth comparing.
-SIDE = 25
+#: Words of half a paragraph, and of the phrases in it that are hashed.
+HALF, PHRASE = 25, 17
 SIMILARITY = 0.8
+#: Paragraphs of a text that are compared at once, so that memory does not follow its length.
+BLOCK = 4096
 
 
-def least_grams(grams: np.ndarray, band: int) -> np.ndarray:
-    """Where the least 5-gram of each sliding paragraph lies, each place once."""
-    span, place = PARAGRAPH - GRAM + 1, np.uint64((1 << 28) - 1)
-    low = (mixed(grams + np.uint64(band * 1_000_003 + 1)) & ~place) | np.arange(len(grams), dtype=np.uint64)
+def least_phrases(phrases: np.ndarray) -> np.ndarray:
+    """Where the least phrase of each sliding half paragraph lies, each place once."""
+    span, place = HALF - PHRASE + 1, np.uint64((1 << 28) - 1)
+    low = (mixed(phrases + np.uint64(1)) & ~place) | np.arange(len(phrases), dtype=np.uint64)
     width = 1
     while width < span:  # the minimum over a range joins the minima of two shorter ones
         step = min(width, span - width)
@@ -39,10 +39,9 @@ def least_grams(grams: np.ndarray, band: int) -> np.ndarray:
 
 
 def anchors(docs: DataFrame) -> DataFrame:
-    """Per document ``doc_id, node, n_words``; per least 5-gram also ``entry, at, left, right``.
+    """Per document ``doc_id, node, n_words``; per least phrase ``node, n_words, entry, at``.
 
     ``node`` names the text's words, so that copies share it; a task reads each text once.
-    ``left`` and ``right`` are hashes of the words up to the 5-gram and from it on.
     """
 
     def read(batches):
@@ -59,40 +58,49 @@ def anchors(docs: DataFrame) -> DataFrame:
                     if len(own) < PARAGRAPH or node in seen:
                         continue
                     seen.add(node)
-                    grams, sides = shingles(own, GRAM), shingles(own, SIDE)
-                    for band in range(BANDS):
-                        at = least_grams(grams, band)
-                        left = np.where(at + GRAM >= SIDE, sides[np.maximum(at + GRAM - SIDE, 0)], mixed(grams[at] + np.uint64(node & (2**63 - 1))))
-                        right = np.where(at < len(sides), sides[np.minimum(at, len(sides) - 1)], mixed(grams[at] + np.uint64(node & (2**63 - 1))))
-                        found.append((np.full(len(at), i), mixed(grams[at] + np.uint64(band)), at, left, right))
+                    phrases = shingles(own, PHRASE)
+                    at = least_phrases(phrases)
+                    found.append((np.full(len(at), i), phrases[at], at))
             node, size = pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32())
             none = pa.nulls(len(nodes), pa.int64())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "node": node, "n_words": size, "entry": none, "at": none.cast(pa.int32()), "left": none, "right": none})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "node": node, "n_words": size, "entry": none, "at": none.cast(pa.int32())})
             if found:
-                of, entry, at, left, right = (np.concatenate(x) for x in zip(*found))
+                of, entry, at = (np.concatenate(x) for x in zip(*found))
                 of = pa.array(of)
                 yield pa.record_batch({
-                    "doc_id": pa.nulls(len(of), pa.int64()), "node": node.take(of), "n_words": size.take(of), "entry": entry.view(np.int64),
-                    "at": at.astype(np.int32), "left": left.view(np.int64), "right": right.view(np.int64),
+                    "doc_id": pa.nulls(len(of), pa.int64()), "node": node.take(of), "n_words": size.take(of),
+                    "entry": entry.view(np.int64), "at": at.astype(np.int32),
                 })
 
-    schema = "doc_id bigint, node bigint, n_words int, entry bigint, at int, left bigint, right bigint"
-    return docs.select("doc_id", "text").mapInArrow(read, schema)
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, node bigint, n_words int, entry bigint, at int")
 
 
-def meetings(found: DataFrame) -> DataFrame:
-    """Stretches in which two texts may agree: ``a, b, shift, first, last``.
+def shared(places: DataFrame) -> DataFrame:
+    """The places ``entry, node, at`` of phrases that several texts hold."""
+    held = places.groupBy("entry").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least <> last")
+    return places.join(held.select("entry"), "entry").select("entry", "node", "at").distinct()
 
-    Words ``first`` to ``last`` of ``b`` lie ``shift`` after those of ``a``. Of the texts that
-    share a 5-gram and the words on its left, its right or both, each meets the one of least name.
+
+def hosts(places: DataFrame) -> DataFrame:
+    """The place ``entry, host, host_at`` that all others of a phrase are compared with."""
+    least = places.groupBy("entry").agg(F.min(F.struct("node", "at")).alias("host"))
+    return least.select("entry", F.col("host.node").alias("host"), F.col("host.at").alias("host_at"))
+
+
+def meetings(places: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Stretches in which two texts may agree: ``a, b, shift, start, stop, start_a, stop_a``.
+
+    Words ``start`` to ``stop`` of ``b`` lie about ``shift`` after ``start_a`` to ``stop_a`` of ``a``.
     """
-    dealt = found.where("entry is not null").select("entry", "node", "at", "left", "right").repartition("entry")
-    least = lambda *sides: F.min(F.struct("node", "at")).over(Window.partitionBy("entry", *sides))
-    met = dealt.select("node", "at", least("left").alias("l"), least("right").alias("r"), least("left", "right").alias("lr"))
-    met = met.select("node", "at", F.explode(F.array_distinct(F.array("l", "r", "lr"))).alias("with"))
-    met = met.where(F.col("with.node") != F.col("node"))
-    return met.groupBy(F.col("with.node").alias("a"), F.col("node").alias("b"), (F.col("at") - F.col("with.at")).alias("shift")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
+    met = places.join(chosen, "entry").where("node <> host")
+    swap = F.col("host") > F.col("node")
+    at, at_a = F.when(swap, F.col("host_at")).otherwise(F.col("at")), F.when(swap, F.col("at")).otherwise(F.col("host_at"))
+    met = met.select(F.least("node", "host").alias("a"), F.greatest("node", "host").alias("b"), at.alias("at"), (at - at_a).alias("shift"))
+    met = met.groupBy("a", "b", "shift").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    start, stop = F.col("first") - PARAGRAPH, F.col("last") + PHRASE + PARAGRAPH
+    return met.select(
+        "a", "b", "shift", F.greatest(start, F.lit(0)).alias("start"), stop.alias("stop"),
+        F.greatest(start - F.col("shift"), F.lit(0)).alias("start_a"), (stop - F.col("shift")).alias("stop_a"),
     )
 
 
@@ -115,22 +123,96 @@ def pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "node bigint, start int, stop int, words binary")
 
 
-def agreed(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of words in which aligned paragraphs of two texts reach the similarity."""
-    n = min(len(x), len(y))
-    if n < PARAGRAPH:
+def first_in(grams: np.ndarray) -> np.ndarray:
+    """For each place the last earlier one with the same 5-gram, or -1."""
+    order = np.argsort(grams, kind="stable")
+    same = grams[order[1:]] == grams[order[:-1]]
+    out = np.full(len(grams), -1)
+    out[order[1:][same]] = order[:-1][same]
+    return out
+
+
+def agreed(x: np.ndarray, y: np.ndarray, lead: int = 0) -> list[tuple[int, int]]:
+    """Ranges of words of ``y`` whose paragraphs are similar to one of ``x``.
+
+    Similarity is that of the sets of 5-grams. A paragraph of ``y`` is compared with the one
+    that starts ``lead`` words later in ``x``, then with those that lie alike around its middle
+    5-grams: the half that similar paragraphs share holds one of the two.
+    """
+    if min(len(x), len(y)) < PARAGRAPH:
         return []
-    total = np.concatenate(([0], np.cumsum(x[:n] == y[:n])))
     span = PARAGRAPH - GRAM + 1
-    total = np.concatenate(([0], np.cumsum(total[GRAM:] - total[:-GRAM] == GRAM)))
-    both = total[span:] - total[:-span]
-    good = np.flatnonzero(both >= SIMILARITY * (2 * span - both))
+    of_x, of_y = shingles(x, GRAM), shingles(y, GRAM)
+    names, of_x = np.unique(of_x, return_inverse=True)
+    found = np.minimum(np.searchsorted(names, of_y), len(names) - 1)
+    held = names[found] == of_y
+    if not held.any():
+        return []
+    width, windows = len(of_x) + 1, np.lib.stride_tricks.sliding_window_view
+    keys = np.append(np.sort(of_x * width + np.arange(len(of_x))), np.iinfo(np.int64).max)
+    alone = keys[:-1] % width if len(names) == len(of_x) else None
+    before_x, before_y = first_in(of_x), first_in(of_y)
+    starts_x = np.arange(len(of_x) - span + 1)
+    size_x = np.concatenate([(windows(before_x, span)[i : i + BLOCK] < starts_x[i : i + BLOCK, None]).sum(1) for i in range(0, len(starts_x), BLOCK)])
+    good = []
+    for at in range(0, len(of_y) - span + 1, BLOCK):
+        first = windows(before_y, span)[at : at + BLOCK]
+        left = np.arange(at, at + len(first))
+        first = first < left[:, None]
+        size_y, both = first.sum(1), first & windows(held, span)[at : at + BLOCK]
+        keep = (1 + SIMILARITY) * both.sum(1) >= SIMILARITY * (size_y + size_x.min())
+        left, size_y, both = left[keep], size_y[keep], both[keep]
+        for middle in (None, PARAGRAPH - HALF, HALF - GRAM):
+            if not len(left):
+                break
+            i = left + lead
+            if middle is not None:
+                near = found[left + middle] * width
+                next_one = np.searchsorted(keys, near + np.clip(i + middle - GRAM, 0, width - 1))
+                next_one -= keys[next_one] - near >= width  # none follows: the one before
+                i = np.where(held[left + middle], keys[next_one] - near - middle, -1)
+            inside = np.flatnonzero((i >= 0) & (i < len(size_x)))
+            if not len(inside):
+                continue
+            i, codes = i[inside], windows(found, span)[left[inside]]
+            low = i[:, None]
+            next_in_x = alone[codes] if alone is not None else keys[np.searchsorted(keys, codes * width + low)] - codes * width
+            common = (both[inside] & (next_in_x >= low) & (next_in_x < low + span)).sum(1)
+            similar = inside[common >= SIMILARITY * (size_x[i] + size_y[inside] - common)]
+            good.append(left[similar])
+            left, size_y, both = (np.delete(v, similar, axis=0) for v in (left, size_y, both))
+    good = np.sort(np.concatenate(good)) if good else np.zeros(0, int)
     if not len(good):
         return []
     cuts = np.flatnonzero(np.diff(good) > PARAGRAPH)
     return [(int(a), int(b) + PARAGRAPH) for a, b in zip(good[np.concatenate(([0], cuts + 1))], good[np.concatenate((cuts, [len(good) - 1]))])]
 
 
+def compared(docs: DataFrame, ids: DataFrame, met: DataFrame) -> DataFrame:
+    """The passages ``a, b, start, stop`` of ``b`` that ``a`` holds too, in stretches of :func:`meetings`."""
+    asked = met.select(F.col("b").alias("node"), "start", "stop").union(met.select("a", "start_a", "stop_a")).distinct()
+    held = written(pieces(docs, asked.join(ids, "node")), "pieces")
+
+    def compare(batches):
+        for batch in batches:
+            rows = []
+            for i, (x, y, lead) in enumerate(zip(batch.column("of_a"), batch.column("of_b"), batch.column("lead"))):
+                rows += [(i, *r) for r in agreed(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), lead.as_py())]
+            i, start, stop = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ((), (), ())))
+            base = batch.column("start").take(i).cast(pa.int64())
+            yield pa.record_batch({"a": batch.column("a").take(i), "b": batch.column("b").take(i), "start": pc.add(base, start), "stop": pc.add(base, stop)})
+
+    both = met.join(held.toDF("b", "start", "stop", "of_b"), ["b", "start", "stop"]).join(held.toDF("a", "start_a", "stop_a", "of_a"), ["a", "start_a", "stop_a"])
+    both = both.select("a", "b", "start", (F.col("start") - F.col("shift") - F.col("start_a")).alias("lead"), "of_a", "of_b")
+    return both.mapInArrow(compare, "a bigint, b bigint, start bigint, stop bigint")
+
+
+def matches(docs: DataFrame, ids: DataFrame, places: DataFrame) -> DataFrame:
+    """The passages ``a, b, start, stop`` that texts share with one other text of a phrase."""
+    places = written(shared(places), "places")
+    return compared(docs, ids, written(meetings(places, hosts(places)), "meetings"))
+
+
 def repeated(docs: DataFrame) -> DataFrame:
     """The passages to remove so that each stays in one document only.
 
@@ -145,29 +227,7 @@ def repeated(docs: DataFrame) -> DataFrame:
     named = found.where("entry is null").select("doc_id", "node", "n_words").distinct()
     reps = written(named.groupBy("node", "n_words").agg(F.min("doc_id").alias("rep")), "texts")
     ids = reps.select("node", F.col("rep").alias("doc_id"))
-    met = meetings(found).select(
-        "a", "b", F.greatest(F.col("first") - PARAGRAPH, F.lit(0), "shift").alias("start"), (F.col("last") + GRAM + PARAGRAPH).alias("stop"), "shift"
-    )
-    met = written(met, "meetings")
-    asked = met.select(F.col("b").alias("node"), "start", "stop").union(
-        met.select("a", F.col("start") - F.col("shift"), F.col("stop") - F.col("shift"))
-    ).distinct()
-    held = written(pieces(docs, asked.join(ids, "node")), "pieces")
-
-    def compare(batches):
-        for batch in batches:
-            rows = []
-            for i, (x, y) in enumerate(zip(batch.column("of_a"), batch.column("of_b"))):
-                rows += [(i, *r) for r in agreed(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))]
-            i, start, stop = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ((), (), ())))
-            base = batch.column("start").take(i).cast(pa.int64())
-            yield pa.record_batch({"a": batch.column("a").take(i), "b": batch.column("b").take(i), "start": pc.add(base, start), "stop": pc.add(base, stop)})
-
-    of_b = held.toDF("b", "start", "stop", "of_b")
-    of_a = held.toDF("a", "start_a", "stop_a", "of_a")
-    both = met.join(of_b, ["b", "start", "stop"]).withColumns({"start_a": F.col("start") - F.col("shift"), "stop_a": F.col("stop") - F.col("shift")})
-    both = both.join(of_a, ["a", "start_a", "stop_a"]).select("a", "b", "start", "of_a", "of_b")
-    spans = both.mapInArrow(compare, "a bigint, b bigint, start bigint, stop bigint")
+    spans = matches(docs, ids, found.where("entry is not null").select("entry", "node", "at"))
     spans = spans.join(ids.toDF("a", "kept_id"), "a").join(ids.toDF("b", "doc_id"), "b").select("doc_id", "start", "stop", "kept_id")
     copies = named.where(F.col("n_words") >= PARAGRAPH).join(reps, ["node", "n_words"]).where("doc_id <> rep")
     spans = written(

@@ -114,3 +114,17 @@ def test_empty_tables(spark, scratch):
     for result in (jaccard_join.clusters(docs), passages.repeated(docs), line_spread.remove_boilerplate(docs)):
         assert result.count() == 0
     assert exact_dedup.deduplicate(spark, saved(docs, scratch)).count() == 0
+
+
+def test_passages_with_small_edits_are_found(spark):
+    texts, pairs = [], 40
+    for k in range(pairs):
+        shared = prose(k, 55 + k % 20)
+        edited = list(shared)
+        if k % 2:
+            edited.insert(len(edited) // 2, "added")
+        else:
+            edited[len(edited) // 2] = "changed"
+        texts += [(2 * k, " ".join(prose(500 + k, 30) + shared + prose(600 + k, 40))), (2 * k + 1, " ".join(prose(700 + k, 60) + edited + prose(800 + k, 20)))]
+    got = passages.repeated(table(spark, texts)).collect()
+    assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
