@@ -216,7 +216,7 @@ def matches(docs: DataFrame, ids: DataFrame, places: DataFrame) -> DataFrame:
 def repeated(docs: DataFrame) -> DataFrame:
     """The passages to remove so that each stays in one document only.
 
-    Returns a row per passage: ``doc_id, start, stop`` (words, from 0, the last excluded),
+    Returns a row per passage and document that keeps it: ``doc_id, start, stop`` (words, from 0, the last excluded),
     ``kept_id`` (a document that keeps the passage) and ``cluster_id`` (the least document of
     all that share passages with each other, directly or over others). Of copies the least
     ``doc_id`` stays and the others repeat it whole. Documents without repeated passages have
@@ -239,10 +239,10 @@ def repeated(docs: DataFrame) -> DataFrame:
 
 
 def merged(spans: DataFrame) -> DataFrame:
-    """Joins overlapping and touching spans of a document into one, with the least ``kept_id``."""
-    order = Window.partitionBy("doc_id").orderBy("start", "stop", "kept_id")
+    """Joins overlapping and touching spans that a document shares with the same other one."""
+    order = Window.partitionBy("doc_id", "kept_id").orderBy("start", "stop")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = spans.withColumn("new", (F.coalesce(reach, F.lit(-1)) < F.col("start")).cast("int"))
-    return fresh.withColumn("part", F.sum("new").over(order)).groupBy("doc_id", "part").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("kept_id").alias("kept_id")
-    ).drop("part")
+    return fresh.withColumn("part", F.sum("new").over(order)).groupBy("doc_id", "kept_id", "part").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop")
+    ).select("doc_id", "start", "stop", "kept_id")

@@ -128,3 +128,14 @@ def test_passages_with_small_edits_are_found(spark):
         texts += [(2 * k, " ".join(prose(500 + k, 30) + shared + prose(600 + k, 40))), (2 * k + 1, " ".join(prose(700 + k, 60) + edited + prose(800 + k, 20)))]
     got = passages.repeated(table(spark, texts)).collect()
     assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
+
+
+def test_neighbouring_passages_keep_their_own_documents(spark):
+    texts = []
+    for k in range(12):  # in some of these the middle document repeats both others
+        one, two = prose(k, 70), prose(100 + k, 70)
+        texts += [(3 * k, " ".join(prose(200 + k, 30) + one)), (3 * k + 1, " ".join(one + two)), (3 * k + 2, " ".join(two + prose(300 + k, 30)))]
+    got = passages.repeated(table(spark, texts)).collect()
+    links = {frozenset((r.doc_id, r.kept_id)) for r in got}
+    assert links == {frozenset((3 * k + 1, 3 * k + i)) for k in range(12) for i in (0, 2)}
+    assert all(r.cluster_id == r.doc_id // 3 * 3 for r in got)
