@@ -81,9 +81,13 @@ def shared(places: DataFrame) -> DataFrame:
     return places.join(held.select("entry"), "entry").select("entry", "node", "at").distinct()
 
 
-def hosts(places: DataFrame) -> DataFrame:
-    """The place ``entry, host, host_at`` that all others of a phrase are compared with."""
-    least = places.groupBy("entry").agg(F.min(F.struct("node", "at")).alias("host"))
+def hosts(places: DataFrame, turn: int) -> DataFrame:
+    """The places ``entry, host, host_at`` that all others of their phrase are compared with.
+
+    One per phrase at first, and up to four times as many in each turn.
+    """
+    drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4**turn))
+    least = places.groupBy("entry", drawn.alias("draw")).agg(F.min(F.struct("node", "at")).alias("host"))
     return least.select("entry", F.col("host.node").alias("host"), F.col("host.at").alias("host_at"))
 
 
@@ -208,9 +212,20 @@ def compared(docs: DataFrame, ids: DataFrame, met: DataFrame) -> DataFrame:
 
 
 def matches(docs: DataFrame, ids: DataFrame, places: DataFrame) -> DataFrame:
-    """The passages ``a, b, start, stop`` that texts share with one other text of a phrase."""
-    places = written(shared(places), "places")
-    return compared(docs, ids, written(meetings(places, hosts(places)), "meetings"))
+    """The passages ``a, b, start, stop`` that texts with a common phrase share.
+
+    The texts of a phrase meet one of them. Those that do not match it meet again among
+    themselves, until each has matched or has met all that were left.
+    """
+    places, found, turn = written(shared(places), "places"), None, 0
+    while found is None or not places.isEmpty():
+        chosen = written(hosts(places, turn), "hosts")
+        new = written(compared(docs, ids, written(meetings(places, chosen), "meetings")), "matches")
+        found = new if found is None else found.unionByName(new)
+        rest = places.join(chosen.toDF("entry", "node", "host_at").select("entry", "node").distinct(), ["entry", "node"], "left_anti")
+        inside = (F.col("node") == F.col("b")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("stop"))
+        places, turn = written(shared(rest.join(new.drop("a"), inside, "left_anti")), "places"), turn + 1
+    return found
 
 
 def repeated(docs: DataFrame) -> DataFrame:

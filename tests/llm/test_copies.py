@@ -130,6 +130,15 @@ def test_passages_with_small_edits_are_found(spark):
     assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
 
 
+def test_a_common_phrase_does_not_hide_a_passage(spark):
+    texts = []
+    for k in range(10):
+        phrase, more = prose(k, 43), prose(50 + k, 9)
+        texts += [(100 * k + i, " ".join(prose(1000 * k + i + 99, 60) + phrase + (more if i < 2 else []) + prose(2000 * k + i + 77, 60))) for i in range(20)]
+    got = passages.repeated(table(spark, texts)).collect()
+    assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((100 * k, 100 * k + 1)) for k in range(10)}
+
+
 def test_neighbouring_passages_keep_their_own_documents(spark):
     texts = []
     for k in range(12):  # in some of these the middle document repeats both others
