@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantload.llm import curriculum, exact_dedup, jaccard_join, leakage, line_spread, passages, quality, secret_scan, shards, toxicity
+from plantload.llm import (
+    collocations,
+    curriculum,
+    exact_dedup,
+    jaccard_join,
+    language,
+    leakage,
+    lexical_search,
+    line_spread,
+    passages,
+    quality,
+    secret_scan,
+    shards,
+    toxicity,
+)
 from plantload.llm.labelled import held_out
 from plantload.llm.tables import read
 
@@ -82,3 +96,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that other documents hold too."""
     return passages.repeated(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those whose language is known."""
+    docs, apart = read(spark, data_dir, "documents"), held_out(F.col("doc_id"), 5, 0)
+    found = language.identify(docs, language.fit(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that most exceed what chance would make of their parts."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

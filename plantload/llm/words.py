@@ -56,34 +56,37 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and starts of the words of up to two chunks of bytes."""
+def _sums(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Polynomial sums, starts and ends of the words of up to two chunks of bytes."""
     text = LOWER[text]
     inside = np.concatenate(([False], ~BLANK[text], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     first, end = edges[::2], edges[1::2]
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * UP[: len(text)])))
-    return mixed((total[end] - total[first]) * DOWN[first]), first
+    return (total[end] - total[first]) * DOWN[first], first, end
 
 
 def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the first byte of every word of a text.
 
     Words lie between ASCII blanks and are equal if they differ only in the case of A to Z. A
-    text beyond a chunk is cut at blanks; a single word beyond a chunk is cut where it must.
+    long text is read chunk by chunk; a word that a chunk leaves open goes on in the next one.
     """
-    if len(text) <= 2 * CHUNK:
-        return _hashes(text)
-    found, at = [], 0
-    while at < len(text):
-        end = min(at + CHUNK, len(text))
-        if end < len(text):
-            blanks = np.flatnonzero(BLANK[text[at:end]])
-            end = at + int(blanks[-1]) + 1 if len(blanks) else end
-        hashes, first = _hashes(text[at:end])
-        found.append((hashes, first + at))
-        at = end
-    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+    sums, starts, pending = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for at in range(0, len(text), 2 * CHUNK):
+        found, first, end = _sums(text[at : at + 2 * CHUNK])
+        last = int(end[-1]) if len(end) else 0
+        grown = last - int(first[-1]) if last == 2 * CHUNK else 0
+        if pending and len(first) and first[0] == 0:
+            sums[-1][-1:] += found[:1] * np.array([pow(PRIME, pending, 2**64)], np.uint64)
+            if len(first) == 1 and grown:
+                grown += pending
+            found, first = found[1:], first[1:]
+        pending = grown
+        if len(found):
+            sums.append(found)
+            starts.append(first + at)
+    return mixed(np.concatenate(sums)), np.concatenate(starts)
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
