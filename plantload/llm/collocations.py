@@ -10,6 +10,7 @@ occurrences of frequent groups stay in the relation for the next length.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,28 @@ WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 #: Size of the map of frequent phrases, as a power of two of bits. Rare phrases that fall on the
 #: bit of a frequent one stay in the relation, which costs time but changes no count.
 MAP_BITS = 26
+#: Words that a task works on at once, so that its memory doesn't follow the size of a batch.
+PORTION = 1 << 20
 FREQUENT = "id bigint, lang string, words array<string>, n bigint, heads array<bigint>, tails array<bigint>"
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``PORTION`` words, a longer row alone.
+
+    Words are counted by the column's entries; of a text, every sixth byte counts as one.
+    """
+    for batch in batches:
+        if pa.types.is_list(batch.schema.field(column).type):
+            sizes = pc.list_value_length(batch.column(column))
+        else:
+            sizes = pc.divide(pc.binary_length(batch.column(column)), 6)
+        part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)) // PORTION
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def occurrences(text: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of a text's words, their positions, and their first bytes.
 
@@ -47,7 +67,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How often each language uses each word: ``lang, id, word, n``."""
 
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches, "text"):
             held = list(texts(batch.column("text")))
             langs = batch.column("lang").to_pylist()
             for lang, seed in sorted(set(zip(langs, batch.column("seed").to_pylist()))):
@@ -99,7 +119,7 @@ def word_relation(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """The occurrences of frequent words."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in portions(batches, "text"):
             found = []
             for i, (text, seed) in enumerate(zip(texts(batch.column("text")), batch.column("seed").to_pylist())):
                 ids, at, _ = occurrences(text, seed)
@@ -129,7 +149,7 @@ def pair_counts(relation: DataFrame, least: int) -> DataFrame:
     """Pairs of phrases that follow each other ``least`` times or more: ``id, first, second, n``."""
 
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             _, first, second, _ = adjacent(batch)
             key = longer(first, second)
             order = np.argsort(key)
@@ -153,7 +173,7 @@ def extended(relation: DataFrame, bits: np.ndarray) -> DataFrame:
     """The occurrences of the frequent phrases of one word more."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             at, first, second, row = adjacent(batch)
             ids = longer(first, second)
             often = within(ids, bits)

@@ -129,9 +129,13 @@ def fit(docs: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES, most:
 
     Which ones is drawn from the ids. Rows without a language, an id or text are left out.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").distinct()
-    ids = ids.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= most).drop("place")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("draw")
+    ids = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang", draw).distinct()
+    # a lot drawn ahead leaves a few times as many as needed, so no task ranks a whole language
+    share = F.broadcast(ids.groupBy("lang").agg((F.lit(4.0 * most) / F.count("*")).alias("share")))
+    ids = ids.join(share, "lang").where(F.col("draw") < F.col("share") * (1 << 30))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("doc_id", "lang")
 
     def counted(batches):
         for batch in batches:
