@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plantload.llm.leakage import sized
 from plantload.llm.tables import written
-from plantload.llm.words import PRIME, mixed, texts, word_hashes
+from plantload.llm.words import PRIME, hashed_words, mixed, texts, word_hashes
 
 #: Bytes that end a piece of text; a phrase never reaches over one.
 ENDS = np.zeros(256, dtype=bool)
@@ -31,8 +31,7 @@ WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 #: bit of a frequent one stay in the relation, which costs time but changes no count.
 MAP_BITS = 26
 #: Words that a task works on at once, so that its memory doesn't follow the size of a batch.
-PORTION = 1 << 20
-FREQUENT = "id bigint, lang string, words array<string>, n bigint, heads array<bigint>, tails array<bigint>"
+PORTION = 1 << 19
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -63,28 +62,37 @@ def occurrences(text: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np
     return mixed(hashes + np.uint64(seed & (2**64 - 1))), np.arange(len(first)) + np.cumsum(broken), first
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each language uses each word: ``lang, id, word, n``."""
+def word_counts(docs: DataFrame, least: int) -> DataFrame:
+    """How often each language uses its frequent words: ``lang, word, n``; the others count under null."""
 
     def count(batches):
         for batch in portions(batches, "text"):
-            held = list(texts(batch.column("text")))
-            langs = batch.column("lang").to_pylist()
-            for lang, seed in sorted(set(zip(langs, batch.column("seed").to_pylist()))):
+            held, langs = list(texts(batch.column("text"))), batch.column("lang").to_pylist()
+            for lang in sorted(set(langs)):
                 own = [t for t, name in zip(held, langs) if name == lang]
-                found = [occurrences(t, seed) for t in own]
-                ids, at, n = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_counts=True)
+                found = [occurrences(t, 0) for t in own]
+                _, at, n = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_counts=True)
                 starts = np.concatenate([f[2] for f in found])[at]
                 which = np.searchsorted(np.cumsum([len(f[0]) for f in found]), at, side="right")
                 data = {i: SPLIT[own[i]].tobytes() for i in np.unique(which).tolist()}
                 words = [WORD.match(data[i], s).group().lower() for i, s in zip(which.tolist(), starts.tolist())]
-                yield pa.record_batch({
-                    "lang": pa.array([lang] * len(ids), pa.string()), "id": ids.view(np.int64),
-                    "word": pa.array(words, pa.binary()).cast(pa.string()), "n": n,
-                })
+                yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "word": pa.array(words, pa.binary()).cast(pa.string()), "n": n})
 
-    counted = docs.mapInArrow(count, "lang string, id bigint, word string, n bigint")
-    return counted.groupBy("lang", "id", "word").agg(F.sum("n").alias("n"))
+    counted = docs.select("lang", "text").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return counted.groupBy("lang", F.when(F.col("n") >= least, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+
+
+def word_ids(words: DataFrame) -> DataFrame:
+    """Adds the ``id`` that :func:`occurrences` gives a word of its language."""
+
+    def name(batches):
+        for batch in batches:
+            found = [np.zeros(0, np.uint64), *[hashes for hashes, _ in hashed_words(batch.column("word"))]]
+            ids = mixed(np.concatenate(found) + batch.column("seed").to_numpy().view(np.uint64))
+            yield pa.record_batch([pa.array(ids.view(np.int64)), *batch.columns], ["id", *batch.schema.names])
+
+    seeded = words.select("lang", F.xxhash64("lang").alias("seed"), "word", "n")
+    return seeded.mapInArrow(name, "id bigint, lang string, seed bigint, word string, n bigint").drop("seed")
 
 
 def marked(frequent: DataFrame) -> np.ndarray:
@@ -103,16 +111,19 @@ def within(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def rows_of(at: np.ndarray, ids: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
-    """Occurrences, sorted by row, as one record for each row that has any."""
-    cuts = np.concatenate((np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1]))), [len(row)])) if len(row) else np.zeros(1)
-    cuts = pa.array(cuts.astype(np.int32))
+    """Occurrences, sorted by row and position, as one record for each row that has any.
+
+    Positions are kept as steps from the one before, which are mostly 1 and take little room.
+    """
+    new = np.concatenate(([True], row[1:] != row[:-1]))[: len(row)]
+    cuts = pa.array(np.append(np.flatnonzero(new), len(row)).astype(np.int32))
+    steps = np.where(new, 0, np.diff(at, prepend=0)).astype(np.int32)
     return pa.record_batch({
-        "at": pa.ListArray.from_arrays(cuts, pa.array(at.astype(np.int32))),
-        "ids": pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int64))),
+        "steps": pa.ListArray.from_arrays(cuts, pa.array(steps)), "ids": pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int64))),
     })
 
 
-RELATION = "at array<int>, ids array<bigint>"
+RELATION = "steps array<int>, ids array<bigint>"
 
 
 def word_relation(docs: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -133,11 +144,11 @@ def word_relation(docs: DataFrame, bits: np.ndarray) -> DataFrame:
 
 def adjacent(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The merge join: position, both ids and row of each occurrence that another follows directly."""
-    row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("at")).to_numpy(zero_copy_only=False))
-    at = batch.column("at").flatten().to_numpy()
+    row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("ids")).to_numpy(zero_copy_only=False))
+    steps = batch.column("steps").flatten().to_numpy()
     ids = batch.column("ids").flatten().to_numpy().view(np.uint64)
-    meets = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]))
-    return at[meets], ids[meets], ids[meets + 1], row[meets]
+    meets = np.flatnonzero((steps[1:] == 1) & (row[1:] == row[:-1]))
+    return np.cumsum(steps)[meets], ids[meets], ids[meets + 1], row[meets]
 
 
 def longer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -151,14 +162,8 @@ def pair_counts(relation: DataFrame, least: int) -> DataFrame:
     def count(batches):
         for batch in portions(batches, "ids"):
             _, first, second, _ = adjacent(batch)
-            key = longer(first, second)
-            order = np.argsort(key)
-            key, first, second = key[order], first[order], second[order]
-            new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])))[: len(key)])
-            yield pa.record_batch({
-                "first": first[new].view(np.int64), "second": second[new].view(np.int64),
-                "n": np.diff(np.concatenate((new, [len(key)]))).astype(np.int64),
-            })
+            _, at, n = np.unique(longer(first, second), return_index=True, return_counts=True)
+            yield pa.record_batch({"first": first[at].view(np.int64), "second": second[at].view(np.int64), "n": n})
 
     def name(batches):
         for batch in batches:
@@ -198,16 +203,17 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     """The word total of each language, and the frequent phrases of 1, 2, ... words."""
     lang = F.coalesce("lang", F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    words = written(word_counts(docs), "word-counts")
-    single = words.where(F.col("n") >= least).select(
-        "id", "lang", F.array("word").alias("words"), "n", *[F.array().cast("array<bigint>").alias(c) for c in ("heads", "tails", )],
-    )
+    words = written(word_counts(docs, least), "word-counts")
+    none = F.array().cast("array<bigint>")
+    single = written(word_ids(words.where("word IS NOT NULL")).select(
+        "id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails")
+    ), "phrases-1")
     levels, bits = [single], marked(single)
     relation = written(word_relation(docs, bits), "occurrences-1")
     for length in range(2, longest + 1):
-        found = written(described(pair_counts(relation, least), levels[-1].select(*[c.split()[0] for c in FREQUENT.split(", ")])), f"phrases-{length}")
-        levels.append(found)
-        bits = marked(found)
+        found = described(pair_counts(relation, least), levels[-1].drop("first", "second"))
+        levels.append(written(found, f"phrases-{length}"))
+        bits = marked(levels[-1])
         if length == longest or not bits.any():
             break
         relation = written(extended(relation, bits), f"occurrences-{length}")
