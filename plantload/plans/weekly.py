@@ -10,6 +10,7 @@ keeps a lost executor from recomputing the match.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from plantload.operators import (
 from plantload.session import reused
 from plantload.sources import scan_history
 from plantload.sources.cache_text import CACHE_SCHEMA, rate_cache_import
+from plantload.sources.exports import read_export
 from plantload.sources.sinks import read_latest, write_partition_version, write_version
 from plantload.sources.tables import Tables
 
@@ -248,6 +250,19 @@ def weekly_load_refresh(spark: SparkSession, tables: Tables, out_dir: str, cfg:
     return spark.read.parquet(board_path).select(*BOARD_COLUMNS)
 
 
+def load_from_workbooks(
+    spark: SparkSession, folders: dict[str, str], tables: Tables, out_dir: str, cfg: PlanConfig | None = None
+) -> DataFrame:
+    """The full weekly job fed by spreadsheet exports; returns the board as published.
+
+    ``folders`` names a folder of workbooks for each table that comes as
+    spreadsheets, such as ``order_book``; the others are taken from ``tables``.
+    Workbooks are decoded once, into a written step.
+    """
+    read = {table: reused(read_export(spark, folder, table).drop("file_name")) for table, folder in folders.items()}
+    return weekly_load_refresh(spark, replace(tables, **read), out_dir, cfg)
+
+
 def save_processed(run: WeeklyRun, out_dir: str) -> str:
     """Writes the run's processed rows as a new snapshot version."""
     return write_version(run.processed, f"{out_dir}/processed")
