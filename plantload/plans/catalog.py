@@ -42,7 +42,9 @@ from plantload.sources.cache_text import (
     cache_lines,
     rate_cache_import as import_lines,
     read_cache_text,
+    read_line_caches,
     rejected_cache_lines as rejected_lines,
+    save_line_caches,
 )
 
 CFG = PlanConfig()
@@ -529,6 +531,16 @@ def daily_work_order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_orders.work_order_hours(rated).select("row_id", "line", "order_no", "material", "level", "rate_tph", "hours")
 
 
+def line_rate_caches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily matches saved as one text cache per line, as read back."""
+    orders, runs = _orders(spark, data_dir), history_scan(raw.read_table(spark, data_dir, "run_history"))
+    table = f"{work_dir(spark, 'line_rate_caches', data_dir)}/rate_caches"
+    save_line_caches(work_orders.match_articles(orders, runs, CFG), table)
+    lines = read_line_caches(spark, table)
+    material = F.substring_index("text", ":", 1).cast("bigint")
+    return lines.select("line", material.alias("material"), "text")
+
+
 def work_orders_finished_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line: the open work orders forecast to finish within today's shifts.
 
