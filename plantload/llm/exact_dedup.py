@@ -39,7 +39,8 @@ def extend_state(
     """
     folder, _, name = path.rstrip("/").rpartition("/")
     table = f"{folder}/{{{name}}}"  # as a pattern, a stream takes a single file as well as a folder
-    texts = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes).parquet(table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes)
+    texts = reader.option("maxFileAge", "36500d").parquet(table)  # late files count, however old they are
     seen = texts.select(
         digest(normalised(F.col("text"))).alias("digest"),
         F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("at"),

@@ -1,5 +1,6 @@
 """Exact copies, near copies, repeated passages and boilerplate lines, against plain Python."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -148,3 +149,14 @@ def test_neighbouring_passages_keep_their_own_documents(spark):
     links = {frozenset((r.doc_id, r.kept_id)) for r in got}
     assert links == {frozenset((3 * k + 1, 3 * k + i)) for k in range(12) for i in (0, 2)}
     assert all(r.cluster_id == r.doc_id // 3 * 3 for r in got)
+
+
+def test_state_takes_in_late_files_however_old(spark, scratch):
+    path = saved(table(spark, [(1, "a"), (2, "b")]), scratch)
+    exact_dedup.extend_state(spark, path, f"{scratch}/state").count()
+    before = set(os.listdir(path))
+    table(spark, [(9, "a")]).write.mode("append").parquet(path)
+    for name in set(os.listdir(path)) - before:
+        os.utime(f"{path}/{name}", (10**9, 10**9))
+    got = exact_dedup.extend_state(spark, path, f"{scratch}/state").collect()
+    assert {(r.keep_id, r.group_size) for r in got} == {(9, 2), (2, 1)}
