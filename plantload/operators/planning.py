@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantload.config import PlanConfig
 from plantload.functions.numbers import decimal_sum
+from plantload.sources.plan_grid import plan_grid, scan_plan_grid
 
 KEY = ("line", "is_proto", "bucket")
 LASER_LINE = "LASS1,"
 
+#: What names a row in each of the planners' grids, and the types of these columns.
+GRID_KEYS = {"shifts": ("line",), "extra": ("line", "is_proto", "rate_tph"), "laser": ("item_id", "rate_tph")}
+GRID_COLUMNS = {"line": "string", "is_proto": "boolean", "item_id": "int", "rate_tph": "double"}
+
 
 def week_bucket(week_start: Column, cfg: PlanConfig, weeks: int = 9) -> Column:
     """The bucket 0..weeks-1 of a week's Monday; null for other dates."""
@@ -56,6 +63,29 @@ def roll_plan_forward(planned: DataFrame, cfg: PlanConfig) -> DataFrame:
     return planned.select("line", "week_start", b.alias("bucket"), "shifts").where(F.col("bucket").isNotNull())
 
 
+def carry_inputs(grids: dict[str, DataFrame], anchor: dt.date, cfg: PlanConfig) -> DataFrame:
+    """Last week's hand-filled grids carried to this week: one row per filled cell still ahead.
+
+    ``grids`` holds a week grid for each kind of ``GRID_KEYS``, whose column ``w0``
+    is the week of ``anchor``.  Cells keep their date and get the bucket it has
+    now, so elapsed weeks and those beyond the horizon drop out; backlog stays.
+    :func:`carried_grid` lays the rows out again for the next week.
+    """
+    out = None
+    for kind, grid in grids.items():
+        cells = scan_plan_grid(grid, list(GRID_KEYS[kind]), anchor, "amount", keep_blank=False)
+        bucket = F.when(F.col("week_start").isNull(), F.lit(-1)).otherwise(week_bucket(F.col("week_start"), cfg))
+        own = [(F.col(c) if c in GRID_KEYS[kind] else F.lit(None)).cast(t).alias(c) for c, t in GRID_COLUMNS.items()]
+        rows = cells.select(F.lit(kind).alias("kind"), *own, bucket.alias("bucket"), "week_start", "amount")
+        out = rows if out is None else out.unionByName(rows)
+    return out.where(F.col("bucket").isNotNull())
+
+
+def carried_grid(carried: DataFrame, kind: str, cfg: PlanConfig) -> DataFrame:
+    """This week's grid of one kind from carried rows; its column ``w0`` is the current week."""
+    return plan_grid(carried.where(F.col("kind") == kind), list(GRID_KEYS[kind]), cfg.week0, "amount")
+
+
 def shift_gap(planned: DataFrame, summary: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Planned shifts against the gross shifts that demand requires, per line and week.
 

@@ -114,7 +114,8 @@ def start_refresh(
 ) -> StreamingQuery:
     """Starts the refresh stream over ``source``: one export file, or a folder of them."""
     cfg = cfg or PlanConfig()
-    reader = spark.readStream.schema(SCHEMAS["order_book"])
+    # which files are new is told by the record of those taken in, never by their dates
+    reader = spark.readStream.schema(SCHEMAS["order_book"]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, _, name = source.rstrip("/").rpartition("/")

@@ -87,3 +87,17 @@ def test_no_export_is_an_error(spark, data_root, scratch):
     os.makedirs(os.path.join(scratch, "none"))
     with pytest.raises(FileNotFoundError):
         refresh_stream(spark, os.path.join(scratch, "none"), load_tables(spark, os.path.join(data_root, "sf0.001")), os.path.join(scratch, "out"), CFG)
+
+
+def test_late_files_count_however_old_they_are(spark, data_root, scratch):
+    tables = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    src, out = os.path.join(scratch, "exports"), os.path.join(scratch, "work")
+    land(tables.order_book.where("row_id % 2 = 0"), os.path.join(src, "first.parquet"))
+    refresh_stream(spark, src, tables, out, CFG)
+    late = os.path.join(src, "late.parquet")
+    land(tables.order_book.where("row_id % 2 <> 0"), late)
+    old = os.path.getmtime(late) - 20 * 86400
+    os.utime(late, (old, old))
+    got = refresh_stream(spark, src, tables, out, CFG)
+    whole = refresh_stream(spark, os.path.join(data_root, "sf0.001", "order_book.parquet"), tables, os.path.join(scratch, "whole"), CFG)
+    assert rows_of(got) == rows_of(whole)
