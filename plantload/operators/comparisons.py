@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantload.config import PlanConfig
 from plantload.functions.numbers import decimal_sum
 from plantload.operators import cleaning, history, matching, planning, rating
-from plantload.operators.conversion import demand_total, unpivot_buckets
+from plantload.operators.conversion import demand_total, shifts_of, unpivot_buckets
 
 
 def export_changes(order_book: DataFrame, cfg: PlanConfig) -> DataFrame:
@@ -109,3 +109,18 @@ def match_backtest(demand: DataFrame, runs: DataFrame, since: dt.date, cfg: Plan
     )
     every = demand.sparkSession.range(5).select(F.col("id").cast("int").alias("level"))
     return every.join(found, "level", "left").select("level", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"), "bias", "abs_error")
+
+
+def outdated_rates(demand: DataFrame, saved: DataFrame, fresh: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Saved rates that a fresh match no longer gives, and the shifts that they misstate.
+
+    ``saved`` and ``fresh`` are match results by article.  An article counts if its rates differ or
+    only one is missing; shifts are those of all its demand at each rate.
+    """
+    old = saved.select("material", F.col("level").alias("saved_level"), F.col("rate_tph").alias("saved_rate"))
+    new = fresh.select("material", F.col("level").alias("fresh_level"), F.col("rate_tph").alias("fresh_rate"))
+    changed = old.join(new, "material").where(~F.col("saved_rate").eqNullSafe(F.col("fresh_rate")))
+    cells = unpivot_buckets(demand.join(changed, "material"), changed.columns)
+    shifts = lambda rate: decimal_sum(shifts_of(F.col("tonnes"), F.col(rate), cfg))
+    found = cells.groupBy(*changed.columns).agg(shifts("saved_rate").alias("saved_shifts"), shifts("fresh_rate").alias("fresh_shifts"))
+    return found.withColumn("misstated", F.col("saved_shifts") - F.col("fresh_shifts"))

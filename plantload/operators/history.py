@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from plantload.config import PlanConfig
+from plantload.functions import run_timestamp
 from plantload.session import reused
 
 #: Chunks into which a group's distinct values are split for ranking.
@@ -82,3 +83,28 @@ def trim_percentile(runs: DataFrame, cfg: PlanConfig) -> DataFrame:
         joined = capped.withColumn("threshold", known)
     over = F.coalesce(F.col("rate_tph") > F.col("threshold"), F.lit(False))
     return joined.where(~over).select(*runs.columns, "threshold")
+
+
+def run_context(runs: DataFrame) -> DataFrame:
+    """Under which conditions each run was made: half of the day, the run before, and its place in the day.
+
+    Runs of a station follow each other by time, then by id.  They are ordered day by day, and
+    each day's first run looks up the last one of the station's day before, so no task orders all
+    runs of a station.  Runs without a time or a station have no neighbours.
+    """
+    timed = runs.select("run_id", "articles", "station", run_timestamp(F.col("run_date"), F.col("day_fraction")).alias("run_time"))
+    timed = timed.withColumn("day", F.to_date("run_time"))
+    placed = timed.where(F.col("run_time").isNotNull() & F.col("station").isNotNull())
+    run, day = F.struct("run_time", "run_id", "articles"), ["station", "day"]
+    last = placed.groupBy(*day).agg(F.max(run).alias("last"))
+    before = last.select(*day, F.lag("last").over(Window.partitionBy("station").orderBy("day")).alias("day_before"))
+    order = Window.partitionBy(*day).orderBy("run_time", "run_id")
+    placed = placed.select("*", F.lag(run).over(order).alias("same_day"), F.row_number().over(order).cast("bigint").alias("place")).join(before, day)
+    previous = F.coalesce("same_day", "day_before")
+    half = F.when(F.hour("run_time") < 12, "morning").when(F.col("run_time").isNotNull(), "afternoon").alias("half_day")
+    found = placed.select(
+        "run_id", "run_time", half, previous["run_id"].alias("previous_run_id"), previous["articles"].alias("previous_articles"),
+        (previous["articles"] == F.col("articles")).alias("same_articles"), "place",
+    )
+    alone = timed.where(F.col("run_time").isNull() | F.col("station").isNull()).select("run_id", "run_time", half)
+    return found.unionByName(alone, allowMissingColumns=True)

@@ -27,6 +27,8 @@ from plantload.operators import (
     history,
     matching,
     netting,
+    order_history,
+    outlook,
     planning,
     rating,
     reports,
@@ -159,6 +161,11 @@ def trim_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).trimmed.select("run_id", "station", "rate_tph", "threshold")
 
 
+def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the day, the run before and the place in its day of each run."""
+    return history.run_context(_run(spark, data_dir).history)
+
+
 def line_rate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trimmed rate per station and prototype flag."""
     return reports.line_rate_calibration(_run(spark, data_dir).trimmed)
@@ -409,6 +416,31 @@ def match_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.match_backtest(run.demand, run.history, BACKTEST_SINCE, CFG)
 
 
+def outdated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved rates that no longer agree with the run history, and the shifts they misstate."""
+    run = _run(spark, data_dir)
+    return comparisons.outdated_rates(run.demand, _cache(spark, data_dir), run.cascade, CFG)
+
+
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which week each open order gets made with the planned shifts."""
+    run = _run(spark, data_dir)
+    gap = planning.shift_gap(run.t.planned_shifts, run.summary, CFG)
+    return outlook.delivery_forecast(run.netted, run.extra, run.laser, gap, CFG)
+
+
+def month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tonnes each line has made this month and has still to make."""
+    run = _run(spark, data_dir)
+    return outlook.month_outlook(run.t.run_history, run.board, CFG)
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order-book exports saved as one history of order lines."""
+    table = f"{work_dir(spark, 'order_line_history', data_dir)}/order_lines"
+    return order_history.extend_history(raw.read_table(spark, data_dir, "order_book"), table)
+
+
 # Cache
 
 
