@@ -136,6 +136,33 @@ def first_in(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def in_step(x: np.ndarray, y: np.ndarray, lead: int) -> np.ndarray | None:
+    """Starts of the paragraphs of ``y`` that are similar to the one ``lead`` words later in ``x``.
+
+    Compares word by word, and so settles most stretches at little cost. None if not even half a
+    paragraph is equal, as then no paragraph here is similar to any.
+    """
+    first, span, half = max(0, -lead), PARAGRAPH - GRAM + 1, HALF - GRAM + 1
+    n = min(len(y), len(x) - lead) - first
+    if n < HALF:
+        return None
+    same = np.zeros(n + 1, np.int32)
+    np.cumsum(x[first + lead : first + lead + n] == y[first : first + n], out=same[1:])
+    grams = np.zeros(n - GRAM + 2, np.int32)
+    np.cumsum(same[GRAM:] - same[:-GRAM] == GRAM, out=grams[1:])
+    if (grams[half:] - grams[:-half]).max() < half:
+        return None
+    # of two sets of ``span`` 5-grams with ``common`` in both, the similarity is common / (2 * span - common)
+    common = grams[span:] - grams[:-span]
+    return np.flatnonzero((1 + SIMILARITY) * common >= SIMILARITY * 2 * span) + first
+
+
+def ranges(good: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of words that the paragraphs with these starts cover."""
+    cuts = np.flatnonzero(np.diff(good) > PARAGRAPH)
+    return [(int(a), int(b) + PARAGRAPH) for a, b in zip(good[np.concatenate(([0], cuts + 1))], good[np.concatenate((cuts, [len(good) - 1]))])]
+
+
 def agreed(x: np.ndarray, y: np.ndarray, lead: int = 0) -> list[tuple[int, int]]:
     """Ranges of words of ``y`` whose paragraphs are similar to one of ``x``.
 
@@ -145,6 +172,11 @@ def agreed(x: np.ndarray, y: np.ndarray, lead: int = 0) -> list[tuple[int, int]]
     """
     if min(len(x), len(y)) < PARAGRAPH:
         return []
+    equal = in_step(x, y, lead)
+    if equal is None:
+        return []
+    if len(equal):  # paragraphs that go on out of step meet by their other half
+        return ranges(equal)
     span = PARAGRAPH - GRAM + 1
     of_x, of_y = shingles(x, GRAM), shingles(y, GRAM)
     names, of_x = np.unique(of_x, return_inverse=True)
@@ -186,10 +218,7 @@ def agreed(x: np.ndarray, y: np.ndarray, lead: int = 0) -> list[tuple[int, int]]
             good.append(left[similar])
             left, size_y, both = (np.delete(v, similar, axis=0) for v in (left, size_y, both))
     good = np.sort(np.concatenate(good)) if good else np.zeros(0, int)
-    if not len(good):
-        return []
-    cuts = np.flatnonzero(np.diff(good) > PARAGRAPH)
-    return [(int(a), int(b) + PARAGRAPH) for a, b in zip(good[np.concatenate(([0], cuts + 1))], good[np.concatenate((cuts, [len(good) - 1]))])]
+    return ranges(good) if len(good) else []
 
 
 def compared(docs: DataFrame, ids: DataFrame, met: DataFrame) -> DataFrame:
