@@ -22,6 +22,9 @@ PARAGRAPH, GRAM = 50, 5
 #: Words of half a paragraph, and of the phrases in it that are hashed.
 HALF, PHRASE = 25, 17
 SIMILARITY = 0.8
+#: Of a paragraph's 46 5-grams, as many are in any similar one that repeats none: 41 if it repeats
+#: none itself, and never under 37, as repeats make its own set smaller.
+LEAST_KNOWN = 37
 #: Paragraphs of a text that are compared at once, so that memory does not follow its length.
 BLOCK = 4096
 
@@ -179,6 +182,11 @@ def agreed(x: np.ndarray, y: np.ndarray, lead: int = 0) -> list[tuple[int, int]]
         return ranges(equal)
     span = PARAGRAPH - GRAM + 1
     of_x, of_y = shingles(x, GRAM), shingles(y, GRAM)
+    known = np.sort(of_x)
+    if (known[1:] != known[:-1]).all():  # each 5-gram once in x: most of a similar paragraph's must be known
+        have = np.concatenate(([0], np.cumsum(known[np.minimum(np.searchsorted(known, of_y), len(known) - 1)] == of_y)))
+        if (have[span:] - have[:-span]).max() < LEAST_KNOWN:
+            return []
     names, of_x = np.unique(of_x, return_inverse=True)
     found = np.minimum(np.searchsorted(names, of_y), len(names) - 1)
     held = names[found] == of_y
