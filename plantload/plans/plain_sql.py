@@ -518,6 +518,16 @@ SELECT row_id, line, order_no, material, level, rate_tph, {_HOURS} AS hours FROM
 MATCH_LINE_DEFAULT = PRELUDE + "SELECT material, rate AS rate_tph, note FROM m4"
 
 
+LINE_RATE_CACHES = DAILY_PRELUDE + f"""
+SELECT c.line, c.material,
+  CAST(c.material AS VARCHAR) || ':' || CASE WHEN rate_tph IS NULL THEN '-1' ELSE printf('%.2f', rate_tph) END || ':'
+  || CASE WHEN level = 4 THEN 'Average of line ' || c.line || ' for ' || CASE WHEN is_proto THEN 'proto' ELSE 'serie' END || ' articles in abaque'
+          ELSE '[' || array_to_string(run_ids, ', ') || ']' END
+  || ':' || CAST(level AS VARCHAR) AS text
+FROM cascade c JOIN keys USING (line, material)
+"""
+
+
 def _is_junk(c: str) -> str:
     t = f"replace(regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), ',', '.')"
     return f"CASE WHEN regexp_full_match({t}, {_PLAIN}) THEN 0 ELSE 1 END"
@@ -658,3 +668,13 @@ PUBLISH_REPORT = LOAD_BOARD.replace(
     f"SELECT DATE '{_CFG.as_of.isoformat()}' AS as_of, (SELECT max(snapshot_at) FROM order_book) AS export_time, "
     "line, is_proto, bucket, tonnes, shifts FROM board",
 )
+DAILY_RATES_WITH_SAVED_CACHE = DAILY_PRELUDE + "," + CACHE_LINE_FIELDS.replace("\nWITH\n", "", 1) + f""",
+cache AS ({_CACHE_ROWS}),
+rated AS (
+  SELECT o.row_id, o.line, o.order_no, o.weight_t, o.material, c.material IS NOT NULL AS from_cache,
+    CASE WHEN c.material IS NOT NULL THEN c.level ELSE o.level END AS level,
+    CASE WHEN c.material IS NOT NULL THEN c.rate_tph ELSE o.rate_tph END AS rate_tph
+  FROM orders o LEFT JOIN cache c ON o.line = 'R1' AND o.material = c.material
+)
+SELECT row_id, line, order_no, material, level, rate_tph, {_HOURS} AS hours, from_cache FROM rated
+"""
