@@ -41,6 +41,29 @@ def least_phrases(phrases: np.ndarray) -> np.ndarray:
     return (low[np.concatenate(([True], low[1:] != low[:-1]))] & place).astype(np.int64)
 
 
+def of_runs(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replaces phrases within runs of one repeated word: which of ``at`` stay, new entries, their places.
+
+    Such a phrase says little, as all runs of the word hold it. Paragraphs that are similar around
+    a run also share the word before or after it, so the run is indexed with each of these. Only
+    a run that fills most of a paragraph is indexed by its word alone, once per paragraph.
+    """
+    first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+    end = np.append(first[1:], len(words))
+    stay = end[np.searchsorted(first, at, "right") - 1] - at < PHRASE
+    runs = end - first >= PHRASE
+    first, end = first[runs], end[runs]
+    before, after, full = first > 0, end < len(words), end - first >= PARAGRAPH - GRAM
+    inner = [np.append(np.arange(a, b - PARAGRAPH, PARAGRAPH), max(a, b - PARAGRAPH)) for a, b in zip(first[full], end[full])]
+    inner = np.concatenate(inner) if inner else first[:0]
+    entries = (
+        mixed(words[first[before]] * np.uint64(3) + words[first[before] - 1]),
+        mixed(words[first[after]] * np.uint64(5) + words[end[after]]),
+        mixed(words[inner] * np.uint64(7)),
+    )
+    return stay, np.concatenate(entries), np.concatenate((first[before], end[after] - PHRASE, inner))
+
+
 def anchors(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, node, n_words``; per least phrase ``node, n_words, entry, at``.
 
@@ -63,7 +86,9 @@ def anchors(docs: DataFrame) -> DataFrame:
                     seen.add(node)
                     phrases = shingles(own, PHRASE)
                     at = least_phrases(phrases)
-                    found.append((np.full(len(at), i), phrases[at], at))
+                    stay, entries, places = of_runs(own, at)
+                    entries, at = np.concatenate((phrases[at[stay]], entries)), np.concatenate((at[stay], places))
+                    found.append((np.full(len(at), i), entries, at))
             node, size = pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32())
             none = pa.nulls(len(nodes), pa.int64())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "node": node, "n_words": size, "entry": none, "at": none.cast(pa.int32())})
