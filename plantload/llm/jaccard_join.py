@@ -240,7 +240,7 @@ def clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     rest = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component")) & close("x", "y", percent) & ~met)
     rest = written(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
-        grouped = components(links.unionByName(similar(rest, sets, percent)))
+        grouped = components(grouped.toDF("a", "b").unionByName(similar(rest, sets, percent)))  # stars need fewer steps than links
 
     placed = written(named.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

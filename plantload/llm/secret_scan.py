@@ -24,31 +24,40 @@ CODES = 128
 KINDS = ("assign", "access", "hex", "random")
 
 
+def let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """``(start, end, kind, value)`` of every match, leftmost first, in code points.
 
     What lies between matches is what splitting by the pattern leaves; summed lengths give the
-    positions. ``keep`` filters matches after they have been found.
+    positions. They are summed within blocks of matches, then over the blocks, so that texts
+    with very many matches take little more time for each. ``keep`` filters matches after they
+    have been found.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
+    last_end = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
+    span = lambda start, hit: F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), F.lit(kind).alias("kind"), hit.alias("value"))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    placed = F.aggregate(
-        steps, none,
-        lambda done, s: F.concat(
-            done,
-            F.array(
-                F.struct(
-                    (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + s["gap"]).alias("start"),
-                    (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + s["gap"] + F.length(s["hit"])).alias("end"),
-                    F.lit(kind).alias("kind"), s["hit"].alias("value"),
-                )
-            ),
-        ),
-    )
-    placed = F.when(F.size(found) > 0, placed).otherwise(none)
-    return F.filter(placed, keep) if keep else placed
+
+    def block(steps: Column) -> Column:
+        return F.aggregate(steps, none, lambda done, s: F.concat(done, F.array(span(last_end(done) + s["gap"], s["hit"]))))
+
+    def in_blocks(steps: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(steps))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(steps), length), lambda first: block(F.slice(steps, first, length)))
+
+    def placed(blocks: Column) -> Column:
+        bases = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.element_at(done, -1) + last_end(b))))
+        moved = F.zip_with(blocks, F.slice(bases, 1, F.size(blocks)), lambda b, base: F.transform(b, lambda s: span(s["start"] + base, s["value"])))
+        return F.flatten(moved)
+
+    all_spans = F.when(F.size(found) > 0, let(let(steps, in_blocks), placed)).otherwise(none)
+    return F.filter(all_spans, keep) if keep else all_spans
 
 
 def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:

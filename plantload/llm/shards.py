@@ -101,13 +101,18 @@ def cut_evenly(placed: DataFrame, total: int, shards: int) -> DataFrame:
     return placed.withColumn("shard", shard.cast("int")).withColumn("slot", (F.col("place") - first).cast("bigint"))
 
 
-def with_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
+def with_shards(docs: DataFrame, shards: int = 40, order: tuple[str, ...] = ()) -> DataFrame:
     """The documents with all their columns and their ``shard`` and ``slot``.
 
-    Rows that repeat a ``doc_id``, or have none, are told apart by a running number.
+    ``order`` names columns that together tell rows apart and in which order they are to be
+    read: slots then follow it within each shard, and the result leaves these columns out. Rows
+    that repeat a ``doc_id``, or have none, are told apart by a running number.
     """
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     placed = assign(docs, shards).select(F.col("doc_id").alias("_id"), "shard", "slot", number.alias("_number"))
-    rest = [c for c in docs.columns if c not in ("shard", "slot")]
+    rest = [c for c in docs.columns if c not in ("shard", "slot", *order)]
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_number"))
-    return docs.select(*rest, number.alias("_copy")).join(placed, same).select(*rest, "shard", "slot")
+    if not order:
+        return docs.select(*rest, number.alias("_copy")).join(placed, same).select(*rest, "shard", "slot")
+    keys = docs.select("doc_id", *order, number.alias("_copy")).join(placed, same).select(*order, "shard", F.lit(1).alias("one"))
+    return docs.select(*rest, *order).join(running_total(keys, list(order), {"slot": "one"}, within=["shard"]), list(order)).select(*rest, "shard", "slot")

@@ -35,6 +35,8 @@ PATTERNS = {
     "aimed": re.compile(r"T[^I]{0,4}$"),
     "plain": re.compile(r"$"),
 }
+#: Patterns in which the writer denies or only reports what is said.
+DISOWNED = ("reported", "negated")
 FEATURES = [*PATTERNS, "threat", "most"]
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -83,7 +85,11 @@ class Grammar:
         self.stems.make_automaton()
 
     def features(self, text: str) -> list[float]:
-        """For each pattern the summed weights of what stands in it, and the heaviest single word."""
+        """For each pattern the summed weights of what stands in it, and the heaviest insult
+        that the writer means.
+
+        A threat counts if it has a target on either side and is neither denied nor reported.
+        """
         low, sums = text.lower(), dict.fromkeys(FEATURES, 0.0)
         found: dict[int, tuple[str, float]] = {}
         for end, (length, kind, weight) in self.stems.iter(low):
@@ -101,16 +107,22 @@ class Grammar:
             first, last = bisect_right(at, clause.start() - 1), bisect_right(at, clause.end() - 1)
             if first == last:
                 continue
-            classes = ""
+            classes, threats = "", []
             for word in WORD.finditer(low, clause.start(), clause.end()):
                 kind, weight = found.get(word.start(), ("", 0.0))
                 if kind == "I":
                     pattern = next(name for name, p in PATTERNS.items() if p.search(classes[-12:]))
                     sums[pattern] += weight
-                    sums["most"] = max(sums["most"], weight)
-                elif kind == "K" and "T" in classes[-6:]:
-                    sums["threat"] += weight
+                    if pattern not in DISOWNED:
+                        sums["most"] = max(sums["most"], weight)
+                elif kind == "K":
+                    threats.append((len(classes), weight))
                 classes += kind or self.classes.get(word.group(), ".")
+            for at_word, weight in threats:
+                before, after = classes[max(at_word - 12, 0) : at_word], classes[at_word + 1 : at_word + 5]
+                disowned = any(PATTERNS[name].search(before) for name in DISOWNED)
+                if not disowned and ("T" in before[-6:] or "T" in after):
+                    sums["threat"] += weight
         return [sums[name] for name in FEATURES]
 
 

@@ -160,3 +160,16 @@ def test_state_takes_in_late_files_however_old(spark, scratch):
         os.utime(f"{path}/{name}", (10**9, 10**9))
     got = exact_dedup.extend_state(spark, path, f"{scratch}/state").collect()
     assert {(r.keep_id, r.group_size) for r in got} == {(9, 2), (2, 1)}
+
+
+def test_runs_of_one_word(spark):
+    run, tail = ["la"] * 30, prose(3, 40)
+    texts = {
+        1: prose(11, 60) + run + tail, 2: prose(12, 60) + run + tail,  # a passage that begins with a run
+        3: prose(13, 60) + run + prose(14, 60),  # the same run among other words
+        4: ["da"] * 200, 5: prose(15, 60) + ["da"] * 120 + prose(16, 60),
+    }
+    got = passages.repeated(table(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
+    assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((1, 2)), frozenset((4, 5))}
+    covered = {w for r in got if r.doc_id in (4, 5) for w in range(r.start, r.stop)}
+    assert len(covered) >= 110

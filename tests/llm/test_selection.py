@@ -1,6 +1,7 @@
 """Classifiers, secrets, benchmark leaks, mixing and sharding on small tables."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,22 @@ def test_only_boundaries_part_equal_texts(spark):
         shards_of.setdefault(texts[r.doc_id], set()).add(r.shard)
     parted = [s for s in shards_of.values() if len(s) > 1]
     assert len(parted) <= 7 and all(max(s) - min(s) == 1 for s in parted)
+
+
+def test_threats_and_insults_that_are_meant():
+    # sentences made up for the test
+    found = lambda text: dict(zip(toxicity.FEATURES, toxicity.Grammar({}).features(text)))
+    assert found("I will hurt you")["threat"] == found("you, I will hurt")["threat"] == 1
+    for text in ("I will not hurt you", "he said I will hurt you", "hurt feelings heal"):
+        assert found(text)["threat"] == 0
+    assert found("you are an idiot")["most"] > 0
+    assert found("you are not an idiot")["most"] == found("she said idiot")["most"] == 0
+
+
+def test_spans_equal_plain_search(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("ab1 é\n😀") for _ in range(n)) for n in [0, 1, 2, 5, *[40] * 30, 5000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = docs.select("doc_id", secret_scan.spans(F.col("text"), "[ab1]+", "x").alias("s")).collect()
+    want = {i: [(m.start(), m.end(), m.group()) for m in re.finditer("[ab1]+", t)] for i, t in enumerate(texts)}
+    assert {r.doc_id: [(s.start, s.end, s.value) for s in r.s] for r in got} == want
