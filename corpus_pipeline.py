@@ -6,7 +6,9 @@ columns of the table ``documents``; the last one adds the shard and the slot wit
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantload.llm import curriculum, jaccard_join, leakage, quality, shards
 from plantload.llm.tables import read, written
@@ -33,8 +35,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deals the documents out to 40 even shards, equal texts together."""
-    return shards.with_shards(docs)
+    """Deals the documents out to 40 even shards, equal texts together.
+
+    Within a shard they keep the order in which the files hold them, so that a training run
+    reads them as the source mix has planned.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:  # not read from files, so there is no order to keep
+        return shards.with_shards(docs)
+    return shards.with_shards(placed, order=("_file", "_row"))
 
 
 STAGES = [
