@@ -5,11 +5,13 @@ by piece of text and position; a row holds those of one document. To lengthen th
 relation is merge-joined with itself: where one phrase begins right after another in the same
 piece, the two overlap and make a phrase of one word more. Spark counts the groups, and only
 occurrences of frequent groups stay in the relation for the next length.
+
+Nearly all pairs of words are rare, so pairs are first counted by the upper part of a hash, as Park,
+Chen and Yu do: a pair whose place in that table is not frequent can't be frequent itself.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +22,19 @@ from pyspark.sql import functions as F
 
 from plantload.llm.leakage import sized
 from plantload.llm.tables import written
-from plantload.llm.words import PRIME, hashed_words, mixed, texts, word_hashes
+from plantload.llm.words import BLANK, LOWER, PRIME, hashed_words, mixed, texts, word_hashes
 
 #: Bytes that end a piece of text; a phrase never reaches over one.
 ENDS = np.zeros(256, dtype=bool)
 ENDS[list(b".,;:!?\n\v\f\r")] = True
 SPLIT = np.where(ENDS, 10, np.arange(256)).astype(np.uint8)
-WORD = re.compile(rb"[^ \t\n\v\f\r]+")
+BREAK = np.array([10], np.uint8)
 #: Size of the map of frequent phrases, as a power of two of bits. Rare phrases that fall on the
 #: bit of a frequent one stay in the relation, which costs time but changes no count.
 MAP_BITS = 26
+#: Occurrences that the table of hashed pairs has room for at each place, and its largest size as a
+#: power of two. A fuller table lets more rare pairs through, which costs time but changes no count.
+LOAD, MOST_BITS = 8, 29
 #: Words that a task works on at once, so that its memory doesn't follow the size of a batch.
 PORTION = 1 << 19
 
@@ -51,15 +56,24 @@ def portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Reco
                 yield batch.slice(a, b - a)
 
 
-def occurrences(text: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of a text's words, their positions, and their first bytes.
+def occurrences(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the words of neighbouring texts: hashes, positions, texts and first bytes; then the joined bytes.
 
     Positions follow each other within a piece and leave a gap between pieces.
     """
-    hashes, first = word_hashes(SPLIT[text])
-    piece = np.cumsum(ENDS[text])[first] if len(first) else first
-    broken = np.concatenate(([False], piece[1:] != piece[:-1])) if len(first) else np.zeros(0, bool)
-    return mixed(hashes + np.uint64(seed & (2**64 - 1))), np.arange(len(first)) + np.cumsum(broken), first
+    data = SPLIT[np.concatenate([x for text in held for x in (text, BREAK)])]
+    hashes, first = word_hashes(data)
+    piece = np.cumsum(ENDS[data])[first]
+    at = np.arange(len(first)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
+    return hashes, at, np.searchsorted(np.cumsum([len(text) + 1 for text in held]), first, side="right"), first, data
+
+
+def words_at(data: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The lower-cased words that begin at these bytes."""
+    blanks = np.flatnonzero(BLANK[data])
+    ends = np.concatenate(([0], np.cumsum(blanks[np.searchsorted(blanks, first)] - first)))
+    held = LOWER[data[np.repeat(first - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]]
+    return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(held)]).cast(pa.string())
 
 
 def word_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -69,14 +83,9 @@ def word_counts(docs: DataFrame, least: int) -> DataFrame:
         for batch in portions(batches, "text"):
             held, langs = list(texts(batch.column("text"))), batch.column("lang").to_pylist()
             for lang in sorted(set(langs)):
-                own = [t for t, name in zip(held, langs) if name == lang]
-                found = [occurrences(t, 0) for t in own]
-                _, at, n = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_counts=True)
-                starts = np.concatenate([f[2] for f in found])[at]
-                which = np.searchsorted(np.cumsum([len(f[0]) for f in found]), at, side="right")
-                data = {i: SPLIT[own[i]].tobytes() for i in np.unique(which).tolist()}
-                words = [WORD.match(data[i], s).group().lower() for i, s in zip(which.tolist(), starts.tolist())]
-                yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "word": pa.array(words, pa.binary()).cast(pa.string()), "n": n})
+                hashes, _, _, first, data = occurrences([t for t, name in zip(held, langs) if name == lang])
+                _, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "word": words_at(data, first[at]), "n": n})
 
     counted = docs.select("lang", "text").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     return counted.groupBy("lang", F.when(F.col("n") >= least, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
@@ -106,7 +115,8 @@ def marked(frequent: DataFrame) -> np.ndarray:
 
 
 def within(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = ids >> np.uint64(64 - MAP_BITS)
+    """Which ids have their bit set in a map of any size that is a power of two."""
+    place = ids >> np.uint64(62 - len(bits).bit_length())
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -131,13 +141,10 @@ def word_relation(docs: DataFrame, bits: np.ndarray) -> DataFrame:
 
     def keep(batches):
         for batch in portions(batches, "text"):
-            found = []
-            for i, (text, seed) in enumerate(zip(texts(batch.column("text")), batch.column("seed").to_pylist())):
-                ids, at, _ = occurrences(text, seed)
-                often = within(ids, bits)
-                found.append((at[often], ids[often], np.full(int(often.sum()), i)))
-            if found:
-                yield rows_of(*[np.concatenate(column) for column in zip(*found)])
+            hashes, at, row, _, _ = occurrences(list(texts(batch.column("text"))))
+            ids = mixed(hashes + batch.column("seed").to_numpy().view(np.uint64)[row])
+            often = within(ids, bits)
+            yield rows_of(at[often], ids[often], row[often])
 
     return docs.mapInArrow(keep, RELATION)
 
@@ -156,13 +163,49 @@ def longer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * np.uint64(PRIME) + second)
 
 
-def pair_counts(relation: DataFrame, least: int) -> DataFrame:
+def busy_places(relation: DataFrame, least: int, size: int) -> np.ndarray:
+    """A map of ``2**size`` places with a bit where the pairs that fall on it occur ``least`` times in all.
+
+    Tasks send two bytes for each occurrence, in stretches of 65536 places.
+    """
+
+    def place(batches):
+        for batch in portions(batches, "ids"):
+            _, first, second, _ = adjacent(batch)
+            places = np.sort((longer(first, second) >> np.uint64(64 - size)).astype(np.uint32))
+            stretches = np.arange(1 << (size - 16))
+            cuts = np.append(np.searchsorted(places, (stretches << 16).astype(np.uint32)), len(places))
+            data = pa.py_buffer(places.astype(np.uint16))
+            held = pa.Array.from_buffers(pa.binary(), len(stretches), [None, pa.py_buffer((2 * cuts).astype(np.int32)), data])
+            yield pa.record_batch({"stretch": stretches, "places": held}).filter(pa.array(cuts[1:] > cuts[:-1]))
+
+    def count(batches):
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for stretch, places in zip(batch.column("stretch").to_pylist(), batch.column("places")):
+                found = np.bincount(np.frombuffer(places.as_buffer(), np.uint16), minlength=1 << 16)
+                counts[stretch] = counts[stretch] + found if stretch in counts else found
+        busy = [np.packbits(n >= least, bitorder="little").tobytes() for n in counts.values()]
+        yield pa.record_batch({"stretch": pa.array(list(counts), pa.int64()), "bits": pa.array(busy, pa.binary())})
+
+    out = np.zeros(1 << (size - 3), np.uint8)
+    placed = relation.mapInArrow(place, "stretch bigint, places binary").repartition("stretch")
+    for stretch, bits in placed.mapInArrow(count, "stretch bigint, bits binary").collect():
+        out[stretch * 8192 : (stretch + 1) * 8192] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def pair_counts(relation: DataFrame, least: int, size: int) -> DataFrame:
     """Pairs of phrases that follow each other ``least`` times or more: ``id, first, second, n``."""
+    busy = busy_places(relation, least, size)
 
     def count(batches):
         for batch in portions(batches, "ids"):
             _, first, second, _ = adjacent(batch)
-            _, at, n = np.unique(longer(first, second), return_index=True, return_counts=True)
+            ids = longer(first, second)
+            often = within(ids, busy)
+            first, second = first[often], second[often]
+            _, at, n = np.unique(ids[often], return_index=True, return_counts=True)
             yield pa.record_batch({"first": first[at].view(np.int64), "second": second[at].view(np.int64), "n": n})
 
     def name(batches):
@@ -210,8 +253,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     ), "phrases-1")
     levels, bits = [single], marked(single)
     relation = written(word_relation(docs, bits), "occurrences-1")
+    size = min(max((words.agg(F.sum("n")).first()[0] or 0) // LOAD, 1 << 16).bit_length(), MOST_BITS)
     for length in range(2, longest + 1):
-        found = described(pair_counts(relation, least), levels[-1].drop("first", "second"))
+        found = described(pair_counts(relation, least, size), levels[-1].drop("first", "second"))
         levels.append(written(found, f"phrases-{length}"))
         bits = marked(levels[-1])
         if length == longest or not bits.any():

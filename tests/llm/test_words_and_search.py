@@ -84,6 +84,15 @@ def test_collocations_equal_a_plain_count(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_pairs_are_left_out_before_they_are_grouped(spark):
+    ids = [[1, 2, 3 * i + 5, 3 * i + 6] for i in range(2000)]  # only the first pair is repeated
+    relation = spark.createDataFrame([([0, 1, 1, 1], row) for row in ids], collocations.RELATION)
+    busy = collocations.busy_places(relation, 100, 20)
+    pair = collocations.longer(np.array([1], np.uint64), np.array([2], np.uint64))
+    assert collocations.within(pair, busy).all() and np.unpackbits(busy).sum() == 1
+    assert [tuple(r) for r in collocations.pair_counts(relation, 100, 20).select("first", "second", "n").collect()] == [(1, 2, 2000)]
+
+
 def plain_ranking(docs, items, most):
     split = lambda text: re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", lower(text))
     terms = {doc: Counter(split(text)) for doc, text in docs}
