@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from plantload.config import PlanConfig
 from plantload.operators import history, matching, rating
+from plantload.session import reused
 
 CFG = PlanConfig()
 
@@ -101,3 +102,23 @@ def test_trim_keeps_laser_null_and_cap(spark):
     df = spark.createDataFrame(rows, "run_id bigint, station string, rate_tph double")
     kept = {r.run_id for r in history.trim_percentile(df, CFG).collect()}
     assert kept == set(range(1, 10)) | {11, 13, 14, 15}
+
+
+def test_articles_with_the_same_runs_share_one_list(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(matching, "reused", lambda df: built.append(reused(df)) or built[-1])
+    monkeypatch.setattr(matching, "IDS_PER_TASK", 50)
+    keys = spark.range(40).selectExpr(
+        "id AS material", "'none' AS article_text", "'ACME' AS client", "false AS is_proto", "'R1' AS routing",
+        "1.0D AS length", "2.0D AS width", "3.0D AS thickness",
+    )
+    runs = spark.range(30).selectExpr(
+        "id AS run_id", "'7' AS articles", "'ACME SA' AS clients", "0 AS proto", "9.0D AS thickness", "9.0D AS width",
+        "9.0D AS length", "2.0D AS rate_tph",
+    )
+    defaults = spark.createDataFrame([], "routing string, default_line string, proto_rate double, serie_rate double")
+    mi = matching.prepare(keys, runs, defaults, PlanConfig())
+    got = matching.level_with_ids(mi, matching.level_client(mi), 3).collect()
+    assert sorted((r.material, r.rate_tph, r.run_ids) for r in got) == [(m, 2.0, list(range(30))) for m in range(40)]
+    lists = built[-1].collect()
+    assert [(r.run_ids, r.parts) for r in lists] == [(list(range(30)), 24)]
