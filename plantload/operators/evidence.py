@@ -17,7 +17,11 @@ def match_evidence(matches: DataFrame, runs: DataFrame, history: DataFrame) -> D
     ``material, run_id`` of the winning level.  An article without runs gets
     one row with null run fields; a run id absent from ``history`` too.
     """
-    with_runs = matches.select("material", "level").join(runs, "material", "left")
+    return run_details(matches.select("material", "level").join(runs, "material", "left"), history)
+
+
+def run_details(runs: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds time, rate, hours and tonnes of each run to ``material, level, run_id``."""
     h = history.select(
         "run_id",
         run_timestamp(F.col("run_date"), F.coalesce(F.col("day_fraction"), F.lit(0.0))).alias("run_time"),
@@ -25,14 +29,14 @@ def match_evidence(matches: DataFrame, runs: DataFrame, history: DataFrame) -> D
         r2("hours").alias("hours"),
         "tonnes",
     )
-    return with_runs.join(h, "run_id", "left").select(
+    return runs.join(h, "run_id", "left").select(
         "material", "level", "run_id", "run_time", "rate_tph", "hours", "tonnes"
     )
 
 
 def exploded_runs(matches: DataFrame) -> DataFrame:
-    """The long list ``material, run_id`` from result rows carrying ``run_ids``."""
-    return matches.select("material", F.explode("run_ids").alias("run_id"))
+    """The long list ``material, level, run_id`` from result rows carrying ``run_ids``; one null run for an empty list."""
+    return matches.select("material", "level", F.explode_outer("run_ids").alias("run_id"))
 
 
 def match_provenance(matches: DataFrame) -> DataFrame:

@@ -211,7 +211,7 @@ def publish(
     """
     stamp = {"export_time": run.export_time, "refreshed_at": F.lit(refreshed_at or datetime.now())}
     as_of = run.cfg.as_of.isoformat()
-    ev = evidence.match_evidence(matches, evidence.exploded_runs(matches), run.history if runs is None else runs)
+    ev = evidence.run_details(evidence.exploded_runs(matches), run.history if runs is None else runs)
     out = {}
     for name, df in (("board", board), ("detail", published_detail(run)), ("evidence", ev)):
         out[name] = write_partition_version(df.withColumns(stamp), f"{out_dir}/{name}", "as_of", as_of)
