@@ -291,9 +291,11 @@ def _grouped(mi: MatchInputs, result: DataFrame) -> DataFrame:
 
 
 def _group_runs(mi: MatchInputs, groups: DataFrame, levels=(0, 1, 2, 3)) -> DataFrame:
-    """The columns of ``groups`` with the ``run_id`` of every run in the group.
+    """The columns of ``groups`` with lists ``ids`` that together hold every run of the group.
 
     Each level is its own equi-join, so a group meets only the runs that pass that level's test.
+    Runs are gathered into one list per text and compared values before they meet the groups:
+    a list takes far less room in a shuffle than a row for each run.
     """
     asked = groups.select("*", "group.*")
     runs = mi.runs.select(
@@ -304,8 +306,9 @@ def _group_runs(mi: MatchInputs, groups: DataFrame, levels=(0, 1, 2, 3)) -> Data
     for level in levels:
         bridge, text = (mi.client_bridge, "clients") if level else (mi.article_bridge, "articles")
         compared = {0: (), 1: ("proto", "t2", "w2", "l2"), 2: ("proto", "t2"), 3: ("proto",)}[level]
+        lists = runs.groupBy(text, *["r_" + c for c in compared]).agg(F.collect_list("run_id").alias("ids"))
         same = [F.col("t") == F.col(text), *[F.col(c) == F.col("r_" + c) for c in compared]]
-        found = asked.where(F.col("level") == level).join(bridge, "k").join(runs, same).select(*groups.columns, "run_id")
+        found = asked.where(F.col("level") == level).join(bridge, "k").join(lists, same).select(*groups.columns, "ids")
         out = found if out is None else out.unionByName(found)
     return out
 
@@ -316,7 +319,7 @@ def level_runs(mi: MatchInputs, result: DataFrame) -> DataFrame:
     Only levels 0-3 have runs.
     """
     keyed = _grouped(mi, result.select(*mi.key_cols, "level").where(F.col("level").between(0, 3)))
-    runs = _group_runs(mi, keyed.select("group").distinct()).distinct()
+    runs = _group_runs(mi, keyed.select("group").distinct()).select("group", F.explode("ids").alias("run_id")).distinct()
     return keyed.join(runs, "group").select(*mi.key_cols, "run_id")
 
 
@@ -333,8 +336,8 @@ def with_run_ids(mi: MatchInputs, result: DataFrame, levels=(0, 1, 2, 3)) -> Dat
     keyed = _grouped(mi, result)
     wanted = keyed.where(F.col("level").isin(*levels)).groupBy("group").agg(F.count("*").alias("keys"))
     lists = _group_runs(mi, wanted, levels).groupBy("group").agg(
-        F.sort_array(F.array_distinct(F.collect_list("run_id"))).alias("run_ids"),
-        F.ceil(F.max("keys") * F.count("*") / IDS_PER_TASK).cast("int").alias("parts"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("run_ids"),
+        F.greatest(F.ceil(F.max("keys") * F.sum(F.size("ids")) / IDS_PER_TASK), F.lit(1)).cast("int").alias("parts"),
     )
     lists = reused(lists)
     dealt = keyed.join(lists.select("group", "parts"), "group", "left").withColumn(

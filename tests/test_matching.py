@@ -122,3 +122,5 @@ def test_articles_with_the_same_runs_share_one_list(spark, monkeypatch):
     assert sorted((r.material, r.rate_tph, r.run_ids) for r in got) == [(m, 2.0, list(range(30))) for m in range(40)]
     lists = built[-1].collect()
     assert [(r.run_ids, r.parts) for r in lists] == [(list(range(30)), 24)]
+    groups = built[-1].select("group")
+    assert [sorted(r.ids) for r in matching._group_runs(mi, groups, (3,)).collect()] == [list(range(30))]
