@@ -21,7 +21,11 @@ from plantload.llm.words import hashed_words, mixed, shingles
 PARAGRAPH, GRAM = 50, 5
 #: Words of half a paragraph, and of the phrases in it that are hashed.
 HALF, PHRASE = 25, 17
+#: Words that a run repeats at most: a phrase that comes again later than that is in another half.
+PERIOD = HALF - PHRASE
 SIMILARITY = 0.8
+#: Places of a phrase up to which all its texts are compared with each other.
+RARE = 8
 #: Of a paragraph's 46 5-grams, as many are in any similar one that repeats none: 41 if it repeats
 #: none itself, and never under 37, as repeats make its own set smaller.
 LEAST_KNOWN = 37
@@ -41,27 +45,41 @@ def least_phrases(phrases: np.ndarray) -> np.ndarray:
     return (low[np.concatenate(([True], low[1:] != low[:-1]))] & place).astype(np.int64)
 
 
-def of_runs(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replaces phrases within runs of one repeated word: which of ``at`` stay, new entries, their places.
+def runs(words: np.ndarray) -> list[tuple[int, int, int]]:
+    """Stretches of a phrase or more that repeat up to ``PERIOD`` words over and over: first word, end, period."""
+    found: list[tuple[int, int, int]] = []
+    for period in range(1, PERIOD + 1):
+        breaks = np.concatenate(([-1], np.flatnonzero(words[period:] != words[:-period]), [len(words) - period]))
+        for i in np.flatnonzero(np.diff(breaks) > PHRASE - period):
+            first, end = int(breaks[i]) + 1, int(breaks[i + 1]) + period
+            if not any(a <= first and end <= b for a, b, _ in found):  # else a multiple of its period
+                found.append((first, end, period))
+    return found
+
+
+def of_runs(words: np.ndarray, phrases: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replaces phrases within runs of a few repeated words: which of ``at`` stay, new entries, their places.
 
-    Such a phrase says little, as all runs of the word hold it. Paragraphs that are similar around
-    a run also share the word before or after it, so the run is indexed with each of these. Only
-    a run that fills most of a paragraph is indexed by its word alone, once per paragraph.
+    Such a phrase says little, as all runs of these words hold it, at many places. Paragraphs that
+    are similar around a run also share the word before or after it, so the run is indexed with
+    each of these. Only a run that fills most of a paragraph is indexed by its words alone, once
+    per paragraph.
     """
-    first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
-    end = np.append(first[1:], len(words))
-    stay = end[np.searchsorted(first, at, "right") - 1] - at < PHRASE
-    runs = end - first >= PHRASE
-    first, end = first[runs], end[runs]
-    before, after, full = first > 0, end < len(words), end - first >= PARAGRAPH - GRAM
-    inner = [np.append(np.arange(a, b - PARAGRAPH, PARAGRAPH), max(a, b - PARAGRAPH)) for a, b in zip(first[full], end[full])]
-    inner = np.concatenate(inner) if inner else first[:0]
-    entries = (
-        mixed(words[first[before]] * np.uint64(3) + words[first[before] - 1]),
-        mixed(words[first[after]] * np.uint64(5) + words[end[after]]),
-        mixed(words[inner] * np.uint64(7)),
-    )
-    return stay, np.concatenate(entries), np.concatenate((first[before], end[after] - PHRASE, inner))
+    stay, entries, places = np.ones(len(at), bool), [np.zeros(0, np.uint64)], []
+    for first, end, period in runs(words):
+        stay[np.searchsorted(at, first) : np.searchsorted(at, end - PHRASE, "right")] = False
+        if first:
+            entries.append(mixed(phrases[first : first + 1] * np.uint64(3) + words[first - 1]))
+            places.append(first)
+        if end < len(words):
+            entries.append(mixed(phrases[end - PHRASE : end - PHRASE + 1] * np.uint64(5) + words[end]))
+            places.append(end - PHRASE)
+        if end - first >= PARAGRAPH - GRAM:
+            for start in [*range(first, end - PARAGRAPH, PARAGRAPH), max(first, end - PARAGRAPH)]:
+                least = start + int(phrases[start : start + period].argmin())  # the same words whatever the run begins with
+                entries.append(mixed(phrases[least : least + 1] * np.uint64(7)))
+                places.append(least)
+    return stay, np.concatenate(entries), np.array(places, np.int64)
 
 
 def anchors(docs: DataFrame) -> DataFrame:
@@ -86,7 +104,7 @@ def anchors(docs: DataFrame) -> DataFrame:
                     seen.add(node)
                     phrases = shingles(own, PHRASE)
                     at = least_phrases(phrases)
-                    stay, entries, places = of_runs(own, at)
+                    stay, entries, places = of_runs(own, phrases, at)
                     entries, at = np.concatenate((phrases[at[stay]], entries)), np.concatenate((at[stay], places))
                     found.append((np.full(len(at), i), entries, at))
             node, size = pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32())
@@ -119,23 +137,62 @@ def hosts(places: DataFrame, turn: int) -> DataFrame:
     return least.select("entry", F.col("host.node").alias("host"), F.col("host.at").alias("host_at"))
 
 
-def meetings(places: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Stretches in which two texts may agree: ``a, b, shift, start, stop, start_a, stop_a``.
+def meetings(met: DataFrame) -> DataFrame:
+    """Stretches in which two texts may agree: ``a, b, shift, start, stop, start_a, stop_a, phrases``.
 
+    ``met`` has a row per common phrase, at ``at`` in ``node`` and ``host_at`` in ``host``.
     Words ``start`` to ``stop`` of ``b`` lie about ``shift`` after ``start_a`` to ``stop_a`` of ``a``.
     """
-    met = places.join(chosen, "entry").where("node <> host")
     swap = F.col("host") > F.col("node")
     at, at_a = F.when(swap, F.col("host_at")).otherwise(F.col("at")), F.when(swap, F.col("at")).otherwise(F.col("host_at"))
     met = met.select(F.least("node", "host").alias("a"), F.greatest("node", "host").alias("b"), at.alias("at"), (at - at_a).alias("shift"))
-    met = met.groupBy("a", "b", "shift").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    met = met.groupBy("a", "b", "shift").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("phrases"))
     start, stop = F.col("first") - PARAGRAPH, F.col("last") + PHRASE + PARAGRAPH
     return met.select(
         "a", "b", "shift", F.greatest(start, F.lit(0)).alias("start"), stop.alias("stop"),
-        F.greatest(start - F.col("shift"), F.lit(0)).alias("start_a"), (stop - F.col("shift")).alias("stop_a"),
+        F.greatest(start - F.col("shift"), F.lit(0)).alias("start_a"), (stop - F.col("shift")).alias("stop_a"), "phrases",
     )
 
 
+def first_meetings(places: DataFrame) -> DataFrame:
+    """Meetings of all texts of a phrase that few hold, and of each other text with its closest one.
+
+    That is the one it shares most phrases with, of those that come first for their phrase.
+    """
+    rare = places.join(places.groupBy("entry").agg(F.count("*").alias("n")).where(F.col("n") <= RARE).select("entry"), "entry")
+    every = rare.join(rare.toDF("entry", "host", "host_at"), "entry").where("node > host").select("node", "at", "host", "host_at")
+    every = meetings(every).withColumn("rare", F.lit(True))
+    met = meetings(meeting(places, hosts(places, 0)))
+    shares = met.groupBy("a", "b").agg(F.sum("phrases").alias("n")).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
+    met = met.join(shares.select(F.col("best.a").alias("a"), "b"), ["a", "b"]).withColumn("rare", F.lit(False))
+    ends = [F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("start_a").alias("start_a"), F.max("stop_a").alias("stop_a")]
+    return every.unionByName(met).groupBy("a", "b", "shift").agg(*ends, F.max("phrases").alias("phrases"))
+
+
+def fresh(met: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Meetings without the stretches that two texts were compared in before."""
+    if earlier is None:
+        return met
+    same = [F.col(f"m.{c}") == F.col(f"e.{c}") for c in ("a", "b", "shift")]
+    within = [F.col("m.start") >= F.col("e.start"), F.col("m.stop") <= F.col("e.stop")]
+    return met.alias("m").join(earlier.alias("e"), same + within, "left_anti")
+
+
+def apart(places: DataFrame, found: DataFrame) -> DataFrame:
+    """Common phrases of texts that no chain of matches joins: ``node, at, host, host_at``.
+
+    Of the texts that hold a phrase, those outside its largest cluster meet all of other clusters.
+    """
+    named = places.join(components(found.select("a", "b")), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = named.groupBy("entry", "component").count()
+    main = sizes.groupBy("entry").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1")
+    left = written(named.join(main.drop("n"), "entry"), "apart")
+    others = left.select("entry", F.col("node").alias("host"), F.col("at").alias("host_at"), F.col("component").alias("other"), F.col("main").alias("of"))
+    # two clusters that are both not the largest one meet once
+    once = (F.col("other") == F.col("of")) | (F.col("component") < F.col("other"))
+    return left.where("component <> main").join(others, "entry").where((F.col("component") != F.col("other")) & once).select("node", "at", "host", "host_at")
+
+
 def pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node, start, stop, words``: packed word hashes of stretches, asked for by ``doc_id, node, start, stop``."""
     asked = wanted.groupBy("doc_id", "node").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
@@ -276,25 +333,46 @@ def compared(docs: DataFrame, ids: DataFrame, met: DataFrame) -> DataFrame:
 def matches(docs: DataFrame, ids: DataFrame, places: DataFrame) -> DataFrame:
     """The passages ``a, b, start, stop`` that texts with a common phrase share.
 
-    The texts of a phrase meet one of them. Those that do not match it meet again among
-    themselves, until each has matched or has met all that were left.
+    Texts with a rare common phrase all meet. Each text also meets the one it has most phrases in
+    common with, which settles large groups of copies with edits at once. Then the texts of a phrase meet one of them, and those that do not match it
+    meet again among themselves, until each has matched or has met all that were left. A text
+    that matched may still be like one that did not, so texts with a common phrase that no chain
+    of matches joins are compared in the end.
     """
-    places, found, turn = written(shared(places), "places"), None, 0
-    while found is None or not places.isEmpty():
+    held = places = written(shared(places), "places")
+
+    def settled(met: DataFrame) -> DataFrame:
+        return written(compared(docs, ids, met), "matches")
+
+    met = written(first_meetings(places), "meetings")
+    found = new = settled(met)
+    places, turn = written(shared(unmatched(places, new)), "places"), 0
+    while not places.isEmpty():
         chosen = written(hosts(places, turn), "hosts")
-        new = written(compared(docs, ids, written(meetings(places, chosen), "meetings")), "matches")
-        found = new if found is None else found.unionByName(new)
+        again = written(fresh(meetings(meeting(places, chosen)), met), "meetings")
+        new = settled(again)
+        found, met = found.unionByName(new), met.unionByName(again)
         rest = places.join(chosen.toDF("entry", "node", "host_at").select("entry", "node").distinct(), ["entry", "node"], "left_anti")
-        inside = (F.col("node") == F.col("b")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("stop"))
-        places, turn = written(shared(rest.join(new.drop("a"), inside, "left_anti")), "places"), turn + 1
-    return found
+        places, turn = written(shared(unmatched(rest, new)), "places"), turn + 1
+    return found.unionByName(settled(written(fresh(meetings(apart(held, found)), met), "meetings")))
+
+
+def meeting(places: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each place with the hosts of its phrase in other texts."""
+    return places.join(chosen, "entry").where("node <> host")
+
+
+def unmatched(places: DataFrame, found: DataFrame) -> DataFrame:
+    """The places outside the passages found in their text."""
+    inside = (F.col("node") == F.col("b")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("stop"))
+    return places.join(found.drop("a"), inside, "left_anti")
 
 
 def repeated(docs: DataFrame) -> DataFrame:
     """The passages to remove so that each stays in one document only.
 
     Returns a row per passage and document that keeps it: ``doc_id, start, stop`` (words, from 0, the last excluded),
-    ``kept_id`` (a document that keeps the passage) and ``cluster_id`` (the least document of
+    ``kept_id`` (a document that holds it too, and keeps it or leads on to one that does) and ``cluster_id`` (the least document of
     all that share passages with each other, directly or over others). Of copies the least
     ``doc_id`` stays and the others repeat it whole. Documents without repeated passages have
     no row; nor have null, empty and short texts, since a passage has ``PARAGRAPH`` words at

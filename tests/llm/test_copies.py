@@ -173,3 +173,24 @@ def test_runs_of_one_word(spark):
     assert {frozenset((r.doc_id, r.kept_id)) for r in got} == {frozenset((1, 2)), frozenset((4, 5))}
     covered = {w for r in got if r.doc_id in (4, 5) for w in range(r.start, r.stop)}
     assert len(covered) >= 110
+
+
+def test_unlike_passages_are_linked_over_a_third(spark):
+    middle = prose(1, 50)
+    first, last = list(middle), list(middle)
+    first[2], last[47] = "one", "other"  # each is like the middle one, but not like the other
+    kinds = (first, middle, last)
+    texts = [(3 * k + i, " ".join(w if w in ("one", "other") else f"{w}k{k}" for w in words)) for k in range(30) for i, words in enumerate(kinds)]
+    texts = [(i, f"{' '.join(prose(400 + i, 40))} {text} {' '.join(prose(600 + i, 40))}") for i, text in texts]
+    got = passages.repeated(table(spark, texts)).collect()
+    linked = {i: r.cluster_id for r in got for i in (r.doc_id, r.kept_id)}
+    assert linked == {i: i // 3 * 3 for i in range(90)}
+
+
+def test_runs_of_two_words_have_few_places(spark):
+    texts = [(i, " ".join(prose(i, 60) + ["la", "li"] * 300 + prose(50 + i, 60))) for i in range(4)]
+    docs = table(spark, texts)
+    assert passages.anchors(docs).where("entry is not null").count() < 4 * 60
+    got = passages.repeated(docs).collect()
+    assert {r.doc_id for r in got} | {r.kept_id for r in got} == {0, 1, 2, 3} and {r.cluster_id for r in got} == {0}
+    assert all(r.start <= 61 and r.stop >= 659 for r in got)
