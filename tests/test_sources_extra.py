@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from plantload.sources import workbooks
 from plantload.sources.plan_grid import scan_plan_grid
 from plantload.sources.workbooks import scan_workbooks, serial_date, sheet_rows
-from plantload.sources.workbook_writer import workbook_bytes
+from plantload.sources.workbook_writer import table_workbook, workbook_bytes
 
 
 def _write(folder, name, data):
@@ -59,3 +61,22 @@ def test_plan_grid_unpivots_by_offset(spark):
     assert ("L1", dt.date(2026, 3, 23), None) in got
     kept = scan_plan_grid(grid, ["line"], anchor, "shifts", keep_blank=False).count()
     assert kept == 4
+
+
+def test_sheets_are_cut_into_columns_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", 500)
+    rows = [(i, None if i % 3 else i / 4, ["", "a b", "x > y", None][i % 4], i % 5 == 0 or None) for i in range(60)]
+    rows[20:22] = [(None,) * 4] * 2
+    n, x, text, flag = (pa.array(v) for v in zip(*rows))
+    plain = table_workbook(pa.table({"n": n, "x": x, "text": text}), ["n", "x", "text"])
+    flagged = table_workbook(pa.table({"n": n, "x": x, "text": text, "flag": flag}), ["n", "x", "text", "flag"])
+    wanted = [(i, *(None if v is None else str(v) for v in r[:3])) for i, r in enumerate(rows) if r[0] is not None]
+
+    def read(content):
+        batches = workbooks._sheet_batches(content, None, ["n", "x", "text"])
+        return [row for _, pos, texts in batches for row in zip((p - 1 for p in pos.to_pylist()), *(t.to_pylist() for t in texts))]
+
+    assert read(plain) == wanted
+    assert read(flagged) == wanted
+    monkeypatch.setattr(workbooks, "_rows", lambda piece, *a, rows=workbooks._rows: rows(piece, *a) if b'r="1"' in piece[1] else 1 / 0)
+    assert read(plain) == wanted  # no cell below the header went through the parser
