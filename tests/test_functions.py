@@ -26,6 +26,13 @@ def test_r2_rounds_the_binary_value(spark):
     ]
 
 
+def test_r2_equals_python_near_halves_and_at_any_size(spark):
+    near = [(k + 0.5) / 100 + d for k in (0, 1, 57, 12345, 99999999) for d in (-1e-5, -1e-9, 0.0, 1e-9, 1e-5)]
+    values = [s * v for v in [*near, 0.001, 1e9, 1e9 + 0.125, 123456789012.345, 4e15] for s in (1, -1)]
+    assert one_col(spark, values, "double", r2) == [round(v, 2) for v in values]
+    assert str(one_col(spark, [float("nan"), None], "double", r2)) == "[nan, None]"
+
+
 def test_cell_reads_tonnes_and_zeroes_junk(spark):
     values = ["1.5", " 2,25 ", "#N/A", "", None, "NaN", "-0.75", "abc", "1e2", "3."]
     assert one_col(spark, values, "string", cell) == [1.5, 2.25, 0.0, 0.0, 0.0, 0.0, -0.75, 0.0, 100.0, 3.0]
