@@ -66,7 +66,7 @@ def match_inputs(demand: DataFrame, runs: DataFrame, cfg: PlanConfig, run_ids: b
 
 def match_cascade(demand: DataFrame, runs: DataFrame, cfg: PlanConfig, run_ids: bool = True) -> DataFrame:
     """Per article of ``demand``: ``material, level, rate_tph, run_ids, note``."""
-    mi = match_inputs(demand, runs, cfg)
+    mi = match_inputs(demand, runs, cfg, run_ids)
     result = matching.cascade(mi)
     if run_ids:
         result = matching.with_run_ids(mi, result)

@@ -124,3 +124,17 @@ def test_articles_with_the_same_runs_share_one_list(spark, monkeypatch):
     assert [(r.run_ids, r.parts) for r in lists] == [(list(range(30)), 24)]
     groups = built[-1].select("group")
     assert [sorted(r.ids) for r in matching._group_runs(mi, groups, (3,)).collect()] == [list(range(30))]
+
+
+def test_two_passes_over_the_history_give_rates_and_run_ids(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    runs = spark.createDataFrame(RUNS, RUN_SCHEMA).mapInArrow(counted, RUN_SCHEMA)
+    out = {r.material: list(r.run_ids) for r in rating.match_cascade(demand_df(spark), runs, CFG).collect()}
+    assert out[8000001] == [0, 1] and out[8000005] == [0, 2]
+    assert read.value == 2 * len(RUNS)  # once by article, once by client
