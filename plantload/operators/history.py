@@ -41,9 +41,10 @@ def exact_quantile(df: DataFrame, group: str, value: str, q: float, accuracy: in
         .agg(F.count("*").alias("n"))
     )
     pos = (F.sum("n") - 1) * F.lit(q)
-    groups = counts.groupBy("g").agg(
+    # written, so that its size is known and the many values are not sent to the task of the few groups
+    groups = reused(counts.groupBy("g").agg(
         F.percentile_approx("v", [i / CHUNKS for i in range(1, CHUNKS)], accuracy).alias("edges"), pos.alias("pos")
-    )
+    ))
     placed = counts.join(groups, "g").select(
         "g", "v", "n", "pos", F.size(F.filter("edges", lambda edge: edge < F.col("v"))).alias("chunk")
     )

@@ -138,3 +138,10 @@ def test_two_passes_over_the_history_give_rates_and_run_ids(spark):
     out = {r.material: list(r.run_ids) for r in rating.match_cascade(demand_df(spark), runs, CFG).collect()}
     assert out[8000001] == [0, 1] and out[8000005] == [0, 2]
     assert read.value == 2 * len(RUNS)  # once by article, once by client
+
+
+def test_quantile_sketches_the_groups_once(spark):
+    values = spark.range(5000).select((F.col("id") % 3).alias("station"), (F.col("id") / 7).alias("rate_tph"))
+    thresholds = history.exact_quantile(values, "station", "rate_tph", 0.9)
+    assert thresholds.count() == 3
+    assert "percentile_approx" not in thresholds._jdf.queryExecution().optimizedPlan().toString()
