@@ -75,7 +75,7 @@ def extend_cache(old: DataFrame | None, holders: DataFrame, runs: DataFrame, cfg
         F.col("_old").isNull() | (F.struct(F.col("snapshot_at").alias("first_export"), F.col("row_id").alias("first_row_id")) < F.col("_old"))
     ).drop("_old")
     keys = rating.weekly_keys(stale)
-    mi = matching.prepare(keys, runs, rating.weekly_defaults(spark, cfg), cfg)
+    mi = matching.prepare(keys, runs, rating.weekly_defaults(spark, cfg), cfg, run_ids=True)
     fresh = matching.with_run_ids(mi, matching.cascade(mi)).join(
         stale.select("material", F.col("snapshot_at").alias("first_export"), F.col("row_id").alias("first_row_id")), "material"
     )
